@@ -30,9 +30,11 @@ from starmart.functions import (
     trailing_start,
     year_label,
 )
-from starmart.plans import conform, cube, dimensions, facts, mart as mart_plan, reports
+from starmart import streaming
+from starmart.plans import approx, conform, cube, dimensions, facts, prepare, reports
+from starmart.plans import mart as mart_plan
 from starmart.session import fresh_location
-from starmart.sources import read_sources
+from starmart.sources import export_csv, read_order_documents, read_source_table, read_sources, write_documents
 
 _MARTS: dict[tuple[str, str], tuple[str, mart_plan.Mart]] = {}
 _LOCK = threading.Lock()
@@ -376,3 +378,101 @@ def drill_down_year(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def drill_down_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cube.drill_down(mart_for(spark, sf_dir), "day")
+
+
+# ---------------------------------------------------------------- source preparation
+
+
+def rescale_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return prepare.rescale_prices(read_sources(spark, sf_dir).receipt_export)
+
+
+def _pools(src) -> DataFrame:
+    return prepare.key_pools(src.shop_products, src.shop_customers, src.order_docs)
+
+
+def key_pools(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _pools(read_sources(spark, sf_dir))
+
+
+NIF_POOL_SEED = 7
+
+
+def assign_keys_from_pool(spark: SparkSession, sf_dir: str) -> DataFrame:
+    src = read_sources(spark, sf_dir)
+    pool = _pools(src).where(F.col("kind") == "nif")
+    till = src.receipt_export.select("sale_id")
+    return prepare.assign_keys_from_pool(till, pool, "sale_id", "customer_nif", NIF_POOL_SEED)
+
+
+CATALOG_SAMPLE = (1000, 5)
+
+
+def sample_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    catalog = read_source_table(spark, sf_dir, "customer_catalog")
+    n, seed = CATALOG_SAMPLE
+    return prepare.sample_catalog(catalog, n, seed)
+
+
+def nest_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Nest relational orders into documents, write them as JSON lines and read them back."""
+    src = read_sources(spark, sf_dir)
+    docs = prepare.nest_orders(src.shop_orders, src.shop_order_items, src.shop_products, src.shop_customers)
+    path = fresh_location(spark, "nested-orders")
+    write_documents(docs, path)
+    return read_order_documents(spark, path, docs.schema)
+
+
+def dedupe_order_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return prepare.dedupe_order_items(read_sources(spark, sf_dir).shop_order_items)
+
+
+def initial_addresses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    src = read_sources(spark, sf_dir)
+    return prepare.initial_addresses(src.shop_customers, read_source_table(spark, sf_dir, "customer_catalog"))
+
+
+PIVOT_CSV_HEADER = ["Linha", "Fatura", "Fatura Simplificada", "Recibo"]
+
+
+def export_pivot_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the store by document type pivot as one CSV file (a few rows) and return its rows."""
+    wide = _store_type_wide(spark, sf_dir)
+    export_csv(wide, fresh_location(spark, "pivot-csv"), PIVOT_CSV_HEADER, single_file=True)
+    return wide
+
+
+# ---------------------------------------------------------------- approximate aggregates
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_month(mart_for(spark, sf_dir))
+
+
+def approx_median_line_amount_by_store(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return approx.approx_median_line_amount_by_store(mart_for(spark, sf_dir))
+
+
+def approx_top_skus(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return approx.approx_top_skus(mart_for(spark, sf_dir))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_document_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
+    base = fresh_location(spark, "stream-document-sales")
+    streaming.stream_document_sales(spark, sf_dir, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{base}/sink")
+
+
+def stream_receipt_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
+    base = fresh_location(spark, "stream-receipt-sales")
+    streaming.stream_receipt_sales(spark, sf_dir, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{base}/sink")
+
+
+def stream_daily_store_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    base = fresh_location(spark, "stream-daily-totals")
+    streaming.stream_daily_store_totals(spark, sf_dir, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
+    return streaming.latest_totals(spark, f"{base}/sink")

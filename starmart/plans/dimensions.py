@@ -215,3 +215,29 @@ def dim_product(src: Sources, *, winners: DataFrame | None = None) -> DataFrame:
         id_type="int",
     )
     return numbered.select("id", "sku", "name", "description", "price", "material", "store_id")
+
+
+def relational_product_dimension(src: Sources) -> DataFrame:
+    """A product dimension of the relational store alone: ids 1..n by SKU."""
+    cand = conform_products(src, with_order=True).where(F.col("store_id") == config.RELATIONAL_STORE)
+    w = first_by_precedence(cand, ["sku"], ["store_id", "_ord_num", "_ord_txt", "_ord_pos"])
+    return dim_product(src, winners=w)
+
+
+def append_products(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Append the incoming candidates' SKUs that `existing` lacks; existing rows and ids stay.
+
+    `incoming` is in the candidate shape of conform_products(with_order=True).
+    New ids continue after the largest existing id in (store, sku) order.
+    """
+    from starmart.operators import append_new
+
+    cols = ["id", "sku", "name", "description", "price", "material"]
+    return append_new(
+        existing.select(*cols),
+        incoming,
+        ["sku"],
+        ["store_id", "_ord_num", "_ord_txt", "_ord_pos"],
+        id_order=["store_id", "sku"],
+        id_bucket=F.struct("store_id", prefix_bucket("sku", 2)),
+    )

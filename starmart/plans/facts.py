@@ -199,13 +199,13 @@ def number_documents(src: Sources, first: int = config.FIRST_DOCUMENT_NUMBER) ->
     )
 
 
-def fact_lines(src: Sources) -> DataFrame:
+def fact_lines(src: Sources, first_document: int = config.FIRST_DOCUMENT_NUMBER) -> DataFrame:
     """All lines of the three stores with document numbers and source order, keys still natural.
 
     Order columns: `_ord_num` (order id or till sale number), `_ord_txt`
     (document _id) and `_ord_pos` (item id or position).
     """
-    orders, docs, till_docs = numbered_documents(src)
+    orders, docs, till_docs = numbered_documents(src, first_document)
     rel = relational_sales(orders, src.shop_order_items, src.shop_products, ("document_num",))
     rel = rel.select(
         *LINE_COLUMNS,
@@ -250,13 +250,13 @@ FACT_KEY_CHECKS = {
 }
 
 
-def number_fact_lines(resolved: DataFrame) -> DataFrame:
-    """Fact ids 1, 2, 3 ... by store, then source order; the mart's sales columns."""
+def number_fact_lines(resolved: DataFrame, start: int = 1) -> DataFrame:
+    """Fact ids start, start + 1, ... by store, then source order; the mart's sales columns."""
     bucket = F.struct(
         "store_id", numeric_bucket("_ord_num", 1 << 18), prefix_bucket("_ord_txt", 4)
     )
     numbered = assign_consecutive_ids(
-        resolved, ["store_id", "_ord_num", "_ord_txt", "_ord_pos"], "id", bucket=bucket
+        resolved, ["store_id", "_ord_num", "_ord_txt", "_ord_pos"], "id", bucket=bucket, start=start
     )
     return numbered.select(
         "id",
