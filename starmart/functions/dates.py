@@ -13,25 +13,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _date_from_parts(year: Column, month: Column, day: Column) -> Column:
-    text = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.try_to_date(text, "yyyy-MM-dd")
-
-
 def parse_iso_date(text: Column | str) -> Column:
     """Strict yyyy-MM-dd; null for anything else, impossible days included."""
     t = _col(text)
-    return F.when(
-        t.rlike(_ISO),
-        _date_from_parts(F.regexp_extract(t, _ISO, 1), F.regexp_extract(t, _ISO, 2), F.regexp_extract(t, _ISO, 3)),
-    )
+    return F.when(t.rlike(_ISO), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def parse_sale_date(text: Column | str) -> Column:
     """yyyy-MM-dd, else M/d/yyyy with optional leading zeros; null otherwise."""
     t = _col(text)
-    us = _date_from_parts(F.regexp_extract(t, _US, 3), F.regexp_extract(t, _US, 1), F.regexp_extract(t, _US, 2))
-    return F.coalesce(parse_iso_date(t), F.when(t.rlike(_US), us))
+    return F.coalesce(parse_iso_date(t), F.when(t.rlike(_US), F.try_to_date(t, "M/d/yyyy")))
 
 
 def iso_key(d: Column | str) -> Column:

@@ -20,8 +20,7 @@ def _col(c: Column | str) -> Column:
 
 def parse_int(text: Column | str, type_: str = "bigint") -> Column:
     """Leading integer of a text ('3.7' gives 3); null when there is none or it overflows."""
-    digits = F.regexp_extract(_col(text), _LEADING_INT, 1)
-    return F.when(digits != "", digits).try_cast(type_)
+    return F.regexp_extract(_col(text), _LEADING_INT, 1).try_cast(type_)
 
 
 def parse_decimal(text: Column | str, scale: int = 2) -> Column:
@@ -29,8 +28,7 @@ def parse_decimal(text: Column | str, scale: int = 2) -> Column:
 
     '2,50' gives 2.00 because the comma ends the number; null when there is none.
     """
-    number = F.regexp_extract(_col(text), _LEADING_DECIMAL, 1)
-    exact = F.when(number != "", number).try_cast("decimal(38,10)")
+    exact = F.regexp_extract(_col(text), _LEADING_DECIMAL, 1).try_cast("decimal(38,10)")
     return F.round(exact, scale).cast(f"decimal(18,{scale})")
 
 

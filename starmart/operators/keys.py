@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 # Largest dimension projection (natural key -> id) that is broadcast to a join.
 BROADCAST_MAX_ROWS = 2_000_000
-# Most buckets assign_consecutive_ids accepts; the bucket offsets are broadcast.
-MAX_BUCKETS = 2_000_000
+# Most buckets assign_consecutive_ids accepts; the bucket offsets pass through the
+# driver and are broadcast, so their number must stay small.
+MAX_BUCKETS = 100_000
 
 
 def _col(c: Column | str) -> Column:
@@ -50,8 +51,8 @@ def assign_consecutive_ids(
     buckets by `bucket`, an order-preserving coarse function of the ordering
     (numeric_bucket, prefix_bucket, or a struct of such), each bucket is
     numbered by its own window, and running bucket offsets are added. The
-    offsets table has one row per bucket; it is materialised, its size checked
-    and then broadcast. `order_by` must be a total order for the numbering to
+    offsets table has one row per bucket; one small job computes it, its size
+    is checked against MAX_BUCKETS, and it is broadcast. `order_by` must be a total order for the numbering to
     be repeatable.
     """
     order = [_col(c) for c in order_by]
@@ -60,11 +61,12 @@ def assign_consecutive_ids(
     counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    offsets = offsets.checkpoint(eager=True)
-    if offsets.count() > MAX_BUCKETS:
+    rows = offsets.limit(MAX_BUCKETS + 1).collect()
+    if len(rows) > MAX_BUCKETS:
         raise ValueError("too many buckets for consecutive ids; use a coarser bucket")
+    small = df.sparkSession.createDataFrame(rows, offsets.schema)
     ranked = tagged.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
-    numbered = ranked.join(F.broadcast(offsets), on="_bucket", how="inner")
+    numbered = ranked.join(F.broadcast(small), on="_bucket", how="inner")
     new_id = (F.lit(start - 1) + F.col("_offset") + F.col("_rn")).cast(id_type)
     return numbered.withColumn(id_col, new_id).drop("_bucket", "_rn", "_offset")
 

@@ -19,7 +19,7 @@ from starmart.sources import Sources
 
 def _fail_if_null(value: Column, message: str) -> Column:
     """The value, or a runtime error that stops the job when it is null."""
-    return F.when(value.isNotNull(), value).otherwise(F.raise_error(F.lit(message)))
+    return F.coalesce(value, F.raise_error(F.lit(message)))
 
 
 def type_receipt_lines(receipt: DataFrame) -> DataFrame:

@@ -246,7 +246,10 @@ def build_mart(
         raise LoadError(f"quantities outside smallint: {bad}")
 
     sales = _typed(number_fact_lines(staged_lines), "sales")
-    sales = sales.repartitionByRange("sale_date").sortWithinPartitions("sale_date", "id")
+    # Files are split by year; within each file rows are sorted by date, so
+    # row-group statistics prune date ranges. A range repartition would run
+    # the numbering a second time just to sample it.
+    sales = sales.sortWithinPartitions("sale_year", "sale_date", "id")
     _write(sales, f"{run}/sales", partition_by="sale_year")
 
     mart = read_tables(spark, run)
