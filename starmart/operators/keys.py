@@ -18,9 +18,9 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def numeric_bucket(key: Column | str, width: int = 1 << 20) -> Column:
-    """An order-preserving coarse bucket of a numeric key: floor(key / width)."""
-    return F.floor(_col(key) / F.lit(width))
+def numeric_bucket(key: Column | str, bits: int = 20) -> Column:
+    """An order-preserving coarse bucket of an integer key: floor(key / 2**bits), exact."""
+    return F.shiftright(_col(key).cast("bigint"), bits)
 
 
 def prefix_bucket(key: Column | str, length: int = 2) -> Column:
@@ -53,7 +53,9 @@ def assign_consecutive_ids(
     numbered by its own window, and running bucket offsets are added. The
     offsets table has one row per bucket; one small job computes it, its size
     is checked against MAX_BUCKETS, and it is broadcast. `order_by` must be a total order for the numbering to
-    be repeatable.
+    be repeatable. The bucket must never decrease along `order_by`; a struct
+    bucket may refine a later key only under an exact leading key, as in
+    struct(store_id, numeric_bucket(nif)).
     """
     order = [_col(c) for c in order_by]
     b = bucket if bucket is not None else F.lit(0)
@@ -66,9 +68,11 @@ def assign_consecutive_ids(
         raise ValueError("too many buckets for consecutive ids; use a coarser bucket")
     small = df.sparkSession.createDataFrame(rows, offsets.schema)
     ranked = tagged.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
-    numbered = ranked.join(F.broadcast(small), on="_bucket", how="inner")
+    small = small.withColumnRenamed("_bucket", "_b")
+    # Null-safe: rows whose bucket is null form a bucket of their own.
+    numbered = ranked.join(F.broadcast(small), ranked["_bucket"].eqNullSafe(small["_b"]), "inner")
     new_id = (F.lit(start - 1) + F.col("_offset") + F.col("_rn")).cast(id_type)
-    return numbered.withColumn(id_col, new_id).drop("_bucket", "_rn", "_offset")
+    return numbered.withColumn(id_col, new_id).drop("_bucket", "_b", "_rn", "_offset")
 
 
 def resolve_key(

@@ -119,7 +119,7 @@ def dim_customer(src: Sources, load_ts: dt.datetime = config.DEFAULT_LOAD_TS, *,
         merged,
         ["store_id", "nif"],
         "id",
-        bucket=F.struct("store_id", numeric_bucket("nif", 1 << 22)),
+        bucket=F.struct("store_id", numeric_bucket("nif", 22)),
         id_type="int",
     )
     return numbered.select("id", "nif", "name", "email", "phone", "registered_at", "store_id")
@@ -180,7 +180,7 @@ def dim_customer_address(src: Sources, customers: DataFrame) -> DataFrame:
         rows,
         ["customer_id", "created_at", "_src", "_rid", "address", "city", "postal_code"],
         "id",
-        bucket=numeric_bucket("customer_id", 1 << 16),
+        bucket=numeric_bucket("customer_id", 16),
         id_type="int",
     )
     return numbered.select("id", "address", "city", "postal_code", "created_at", "customer_id")

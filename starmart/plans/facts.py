@@ -159,7 +159,7 @@ def numbered_documents(src: Sources, first: int = config.FIRST_DOCUMENT_NUMBER):
     orders = src.shop_orders
     n_orders = orders.count()
     numbered_orders = assign_consecutive_ids(
-        orders, ["id"], "document_num", bucket=numeric_bucket("id", 1 << 22), start=first
+        orders, ["id"], "document_num", bucket=numeric_bucket("id", 22), start=first
     )
     docs = src.order_docs
     n_docs = docs.count()
@@ -171,7 +171,7 @@ def numbered_documents(src: Sources, first: int = config.FIRST_DOCUMENT_NUMBER):
         till_docs,
         ["first_sale_id", "sale_date", "nif"],
         "document_num",
-        bucket=numeric_bucket("first_sale_id", 1 << 22),
+        bucket=numeric_bucket("first_sale_id", 22),
         start=first + n_orders + n_docs,
     )
     return numbered_orders, numbered_docs, numbered_till
@@ -253,7 +253,7 @@ FACT_KEY_CHECKS = {
 def number_fact_lines(resolved: DataFrame, start: int = 1) -> DataFrame:
     """Fact ids start, start + 1, ... by store, then source order; the mart's sales columns."""
     bucket = F.struct(
-        "store_id", numeric_bucket("_ord_num", 1 << 22), prefix_bucket("_ord_txt", 4)
+        "store_id", numeric_bucket("_ord_num", 22), prefix_bucket("_ord_txt", 4)
     )
     numbered = assign_consecutive_ids(
         resolved, ["store_id", "_ord_num", "_ord_txt", "_ord_pos"], "id", bucket=bucket, start=start
