@@ -36,8 +36,6 @@ from starmart.plans import mart as mart_plan
 from starmart.session import fresh_location
 from starmart.sources import export_csv, read_order_documents, read_source_table, read_sources, write_documents
 
-__all__ = ["read_sources", "read_source_table", "mart_for", "mart_location"]
-
 _MARTS: dict[tuple[str, str], tuple[str, mart_plan.Mart]] = {}
 _LOCK = threading.Lock()
 

@@ -6,6 +6,8 @@ operations.
 """
 
 from starmart.operators.keys import (
+    adaptive_numeric_bucket,
+    adaptive_prefix_bucket,
     assign_consecutive_ids,
     broadcast_if_small,
     numeric_bucket,
@@ -24,6 +26,8 @@ from starmart.operators.sets import append_new, union_distinct, union_sources
 
 __all__ = [
     "ColumnRules",
+    "adaptive_numeric_bucket",
+    "adaptive_prefix_bucket",
     "append_new",
     "assign_consecutive_ids",
     "broadcast_if_small",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +29,51 @@ def prefix_bucket(key: Column | str, length: int = 2) -> Column:
     return F.substring(_col(key), 1, length)
 
 
+ROWS_PER_BUCKET = 1 << 20
+MAX_PREFIX = 8
+
+
+def _wanted_buckets(rows: int, rows_per_bucket: int) -> int:
+    return max(1, min(MAX_BUCKETS // 4, -(-rows // rows_per_bucket)))
+
+
+def adaptive_numeric_bucket(df: DataFrame, key: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
+    """numeric_bucket with its width chosen from the data: about `rows_per_bucket` rows per bucket.
+
+    One aggregation (count, min, max) sizes the buckets, so dense and sparse
+    keys both give bounded bucket counts and bounded bucket sizes.
+    """
+    rows, lo, hi = df.agg(F.count(key), F.min(key), F.max(key)).first()
+    if not rows:
+        return numeric_bucket(key, 0)
+    span = int(hi) - int(lo) + 1
+    wanted = _wanted_buckets(rows, rows_per_bucket)
+    bits = max(0, math.ceil(math.log2(max(1.0, span / wanted))))
+    return numeric_bucket(key, bits)
+
+
+def adaptive_prefix_bucket(df: DataFrame, key: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
+    """prefix_bucket with its length chosen from the data: the shortest prefix giving enough buckets.
+
+    One aggregation estimates the distinct prefixes of every length up to
+    MAX_PREFIX; the longest length that stays within the bucket limit is the
+    fallback when no length gives enough buckets.
+    """
+    k = F.col(key)
+    stats = df.agg(
+        F.count(k).alias("rows"),
+        *[F.approx_count_distinct(F.substring(k, 1, n)).alias(f"p{n}") for n in range(1, MAX_PREFIX + 1)],
+    ).first()
+    if not stats["rows"]:
+        return prefix_bucket(key, 1)
+    wanted = _wanted_buckets(stats["rows"], rows_per_bucket)
+    fitting = [n for n in range(1, MAX_PREFIX + 1) if stats[f"p{n}"] <= MAX_BUCKETS // 2]
+    if not fitting:
+        return prefix_bucket(key, 1)
+    enough = [n for n in fitting if stats[f"p{n}"] >= wanted]
+    return prefix_bucket(key, enough[0] if enough else fitting[-1])
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after counting the rows; larger sides are left to the planner.
 

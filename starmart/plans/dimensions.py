@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from starmart import config
 from starmart.functions import parse_iso_date, parse_sale_date, tag_email
 from starmart.operators import (
+    adaptive_numeric_bucket,
+    adaptive_prefix_bucket,
     assign_consecutive_ids,
     first_by_precedence,
-    numeric_bucket,
-    prefix_bucket,
     resolve_key,
     union_distinct,
 )
@@ -119,7 +119,7 @@ def dim_customer(src: Sources, load_ts: dt.datetime = config.DEFAULT_LOAD_TS, *,
         merged,
         ["store_id", "nif"],
         "id",
-        bucket=F.struct("store_id", numeric_bucket("nif", 22)),
+        bucket=F.struct("store_id", adaptive_numeric_bucket(merged, "nif")),
         id_type="int",
     )
     return numbered.select("id", "nif", "name", "email", "phone", "registered_at", "store_id")
@@ -180,7 +180,7 @@ def dim_customer_address(src: Sources, customers: DataFrame) -> DataFrame:
         rows,
         ["customer_id", "created_at", "_src", "_rid", "address", "city", "postal_code"],
         "id",
-        bucket=numeric_bucket("customer_id", 16),
+        bucket=adaptive_numeric_bucket(rows, "customer_id"),
         id_type="int",
     )
     return numbered.select("id", "address", "city", "postal_code", "created_at", "customer_id")
@@ -211,7 +211,7 @@ def dim_product(src: Sources, *, winners: DataFrame | None = None) -> DataFrame:
         w,
         ["store_id", "sku"],
         "id",
-        bucket=F.struct("store_id", prefix_bucket("sku", 2)),
+        bucket=F.struct("store_id", adaptive_prefix_bucket(w, "sku")),
         id_type="int",
     )
     return numbered.select("id", "sku", "name", "description", "price", "material", "store_id")
@@ -239,5 +239,5 @@ def append_products(existing: DataFrame, incoming: DataFrame) -> DataFrame:
         ["sku"],
         ["store_id", "_ord_num", "_ord_txt", "_ord_pos"],
         id_order=["store_id", "sku"],
-        id_bucket=F.struct("store_id", prefix_bucket("sku", 2)),
+        id_bucket=F.struct("store_id", adaptive_prefix_bucket(incoming, "sku")),
     )

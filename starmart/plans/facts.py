@@ -14,9 +14,9 @@ from starmart import config
 from starmart.functions import iso_key, parse_decimal, parse_int, parse_iso_date, parse_sale_date, round_money
 from starmart.functions.numbers import MONEY
 from starmart.operators import (
+    adaptive_numeric_bucket,
+    adaptive_prefix_bucket,
     assign_consecutive_ids,
-    numeric_bucket,
-    prefix_bucket,
     resolve_key,
     union_sources,
 )
@@ -159,19 +159,19 @@ def numbered_documents(src: Sources, first: int = config.FIRST_DOCUMENT_NUMBER):
     orders = src.shop_orders
     n_orders = orders.count()
     numbered_orders = assign_consecutive_ids(
-        orders, ["id"], "document_num", bucket=numeric_bucket("id", 22), start=first
+        orders, ["id"], "document_num", bucket=adaptive_numeric_bucket(orders, "id"), start=first
     )
     docs = src.order_docs
     n_docs = docs.count()
     numbered_docs = assign_consecutive_ids(
-        docs, ["_id"], "document_num", bucket=prefix_bucket("_id", 4), start=first + n_orders
+        docs, ["_id"], "document_num", bucket=adaptive_prefix_bucket(docs, "_id"), start=first + n_orders
     )
     till_docs = receipt_documents(src.receipt_export)
     numbered_till = assign_consecutive_ids(
         till_docs,
         ["first_sale_id", "sale_date", "nif"],
         "document_num",
-        bucket=numeric_bucket("first_sale_id", 22),
+        bucket=adaptive_numeric_bucket(till_docs, "first_sale_id"),
         start=first + n_orders + n_docs,
     )
     return numbered_orders, numbered_docs, numbered_till
@@ -253,7 +253,9 @@ FACT_KEY_CHECKS = {
 def number_fact_lines(resolved: DataFrame, start: int = 1) -> DataFrame:
     """Fact ids start, start + 1, ... by store, then source order; the mart's sales columns."""
     bucket = F.struct(
-        "store_id", numeric_bucket("_ord_num", 22), prefix_bucket("_ord_txt", 4)
+        "store_id",
+        adaptive_numeric_bucket(resolved, "_ord_num"),
+        adaptive_prefix_bucket(resolved, "_ord_txt"),
     )
     numbered = assign_consecutive_ids(
         resolved, ["store_id", "_ord_num", "_ord_txt", "_ord_pos"], "id", bucket=bucket, start=start

@@ -14,8 +14,8 @@ from starmart.functions import full_name, parse_decimal, round_money
 from starmart.operators import (
     assign_consecutive_ids,
     broadcast_if_small,
+    adaptive_prefix_bucket,
     first_by_precedence,
-    prefix_bucket,
     union_distinct,
 )
 
@@ -60,7 +60,7 @@ def assign_keys_from_pool(
     """
     members = pool.select(F.col(value_col).alias("_member"))
     numbered = assign_consecutive_ids(
-        members, ["_member"], "_idx", bucket=prefix_bucket("_member", 3), start=0
+        members, ["_member"], "_idx", bucket=adaptive_prefix_bucket(members, "_member"), start=0
     )
     size = numbered.count()
     if size == 0:
