@@ -48,9 +48,8 @@ def sale_days(src: Sources, *, strict: bool = True) -> DataFrame:
     return union_distinct(order_days, doc_days, till_days)
 
 
-def dim_date(src: Sources) -> DataFrame:
-    """One row per observed day, ids 1, 2, 3 ... in calendar order, with its parts."""
-    days = sale_days(src)
+def number_days(days: DataFrame) -> DataFrame:
+    """Number distinct days 1, 2, 3 ... in calendar order and add their parts."""
     numbered = assign_consecutive_ids(days, ["date"], "id", bucket=F.year("date"), id_type="int")
     return numbered.select(
         "id",
@@ -61,6 +60,11 @@ def dim_date(src: Sources) -> DataFrame:
     )
 
 
+def dim_date(src: Sources) -> DataFrame:
+    """One row per observed day, ids 1, 2, 3 ... in calendar order, with its parts."""
+    return number_days(sale_days(src))
+
+
 def dim_store(spark: SparkSession, stores=config.STORES) -> DataFrame:
     """The stores of the chain from configuration."""
     return spark.createDataFrame(list(stores), "id smallint, name string, location string")
@@ -97,15 +101,13 @@ def email_rewrites(winners: DataFrame) -> DataFrame:
     return later.select("nif", F.col("email").alias("original_email"), tag_email("email", "nif").alias("email"))
 
 
-def dim_customer(src: Sources, load_ts: dt.datetime = config.DEFAULT_LOAD_TS, *, winners: DataFrame | None = None):
-    """One customer per NIF: the whole first record, unique e-mails, ids by (store, nif).
-
-    Returns (id, nif, name, email, phone, registered_at, store_id); callers that
-    publish the mart drop store_id, which load_counts uses.
-    """
+def customer_members(
+    src: Sources, load_ts: dt.datetime = config.DEFAULT_LOAD_TS, *, winners: DataFrame | None = None
+) -> DataFrame:
+    """The customers of the mart before numbering: winning record, unique e-mail, winning store_id."""
     w = winners if winners is not None else customer_winners(src)
     rewrites = email_rewrites(w).select("nif", F.col("email").alias("_new_email"))
-    merged = w.join(rewrites, "nif", "left").select(
+    return w.join(rewrites, "nif", "left").select(
         "nif",
         "name",
         F.coalesce("_new_email", "email").alias("email"),
@@ -115,16 +117,29 @@ def dim_customer(src: Sources, load_ts: dt.datetime = config.DEFAULT_LOAD_TS, *,
         .alias("registered_at"),
         "store_id",
     )
+
+
+def number_customers(members: DataFrame) -> DataFrame:
+    """Customer ids 1, 2, 3 ... by (winning store, nif)."""
     numbered = assign_consecutive_ids(
-        merged,
+        members,
         ["store_id", "nif"],
         "id",
-        bucket=F.struct("store_id", adaptive_numeric_bucket(merged, "nif")),
+        bucket=F.struct("store_id", adaptive_numeric_bucket(members, "nif")),
         id_type="int",
     )
     return numbered.select("id", "nif", "name", "email", "phone", "registered_at", "store_id")
 
 
+def dim_customer(src: Sources, load_ts: dt.datetime = config.DEFAULT_LOAD_TS, *, winners: DataFrame | None = None):
+    """One customer per NIF: the whole first record, unique e-mails, ids by (store, nif).
+
+    Returns (id, nif, name, email, phone, registered_at, store_id); callers that
+    publish the mart drop store_id, which load_counts uses.
+    """
+    return number_customers(customer_members(src, load_ts, winners=winners))
+
+
 def first_seen_addresses(docs: DataFrame) -> DataFrame:
     """Each distinct embedded (nif, address, city, postal_code) with its earliest order date."""
     return docs.groupBy(
@@ -201,22 +216,26 @@ def product_winners(src: Sources) -> DataFrame:
     return first_by_precedence(cand, ["sku"], ["store_id", "_ord_num", "_ord_txt", "_ord_pos"])
 
 
-def dim_product(src: Sources, *, winners: DataFrame | None = None) -> DataFrame:
-    """One product per SKU: the whole first record, ids by (store, sku).
-
-    Returns (id, sku, name, description, price, material, store_id).
-    """
-    w = winners if winners is not None else product_winners(src)
+def number_products(winners: DataFrame) -> DataFrame:
+    """Product ids 1, 2, 3 ... by (winning store, sku)."""
     numbered = assign_consecutive_ids(
-        w,
+        winners,
         ["store_id", "sku"],
         "id",
-        bucket=F.struct("store_id", adaptive_prefix_bucket(w, "sku")),
+        bucket=F.struct("store_id", adaptive_prefix_bucket(winners, "sku")),
         id_type="int",
     )
     return numbered.select("id", "sku", "name", "description", "price", "material", "store_id")
 
 
+def dim_product(src: Sources, *, winners: DataFrame | None = None) -> DataFrame:
+    """One product per SKU: the whole first record, ids by (store, sku).
+
+    Returns (id, sku, name, description, price, material, store_id).
+    """
+    return number_products(winners if winners is not None else product_winners(src))
+
+
 def relational_product_dimension(src: Sources) -> DataFrame:
     """A product dimension of the relational store alone: ids 1..n by SKU."""
     cand = conform_products(src, with_order=True).where(F.col("store_id") == config.RELATIONAL_STORE)

@@ -150,11 +150,14 @@ def till_document_ref(sale_date, nif):
     return F.concat(iso_key(sale_date), F.lit("|"), nif.cast("string"))
 
 
-def numbered_documents(src: Sources, first: int = config.FIRST_DOCUMENT_NUMBER):
+def numbered_documents(
+    src: Sources, first: int = config.FIRST_DOCUMENT_NUMBER, till_docs: DataFrame | None = None
+):
     """Document numbers from one counter: orders by id, then documents by _id, then till documents.
 
     Returns (orders, docs, till_docs): each source's headers with `document_num`.
     The offsets between stores are the preceding stores' document counts.
+    `till_docs` may pass receipt_documents already materialised.
     """
     orders = src.shop_orders
     n_orders = orders.count()
@@ -166,7 +169,7 @@ def numbered_documents(src: Sources, first: int = config.FIRST_DOCUMENT_NUMBER):
     numbered_docs = assign_consecutive_ids(
         docs, ["_id"], "document_num", bucket=adaptive_prefix_bucket(docs, "_id"), start=first + n_orders
     )
-    till_docs = receipt_documents(src.receipt_export)
+    till_docs = till_docs if till_docs is not None else receipt_documents(src.receipt_export)
     numbered_till = assign_consecutive_ids(
         till_docs,
         ["first_sale_id", "sale_date", "nif"],
@@ -199,13 +202,15 @@ def number_documents(src: Sources, first: int = config.FIRST_DOCUMENT_NUMBER) ->
     )
 
 
-def fact_lines(src: Sources, first_document: int = config.FIRST_DOCUMENT_NUMBER) -> DataFrame:
+def fact_lines(
+    src: Sources, first_document: int = config.FIRST_DOCUMENT_NUMBER, till_docs: DataFrame | None = None
+) -> DataFrame:
     """All lines of the three stores with document numbers and source order, keys still natural.
 
     Order columns: `_ord_num` (order id or till sale number), `_ord_txt`
     (document _id) and `_ord_pos` (item id or position).
     """
-    orders, docs, till_docs = numbered_documents(src, first_document)
+    orders, docs, till_docs = numbered_documents(src, first_document, till_docs)
     rel = relational_sales(orders, src.shop_order_items, src.shop_products, ("document_num",))
     rel = rel.select(
         *LINE_COLUMNS,

@@ -29,16 +29,23 @@ from starmart.operators import (
 from starmart.operators.quality import SMALLINT_MAX, SMALLINT_MIN
 from starmart.plans.conform import validate_sources
 from starmart.plans.dimensions import (
-    customer_winners,
-    dim_customer,
+    customer_members,
     dim_customer_address,
-    dim_date,
     dim_document_type,
-    dim_product,
     dim_store,
+    number_customers,
+    number_days,
+    number_products,
     product_winners,
+    sale_days,
+)
+from starmart.plans.facts import (
+    FACT_KEY_CHECKS,
+    fact_lines,
+    number_fact_lines,
+    receipt_documents,
+    resolve_fact_keys,
 )
-from starmart.plans.facts import FACT_KEY_CHECKS, fact_lines, number_fact_lines, resolve_fact_keys
 from starmart.sources import Sources
 
 
@@ -215,26 +222,31 @@ def build_mart(
     run = f"{location.rstrip('/')}/runs/{run_id}"
     stage = f"{run}/_stage"
 
-    _write(_typed(dim_date(src), "d_dates"), f"{run}/d_dates")
+    # Each numbering reads its input three times (bucket sizing, bucket
+    # offsets, numbering), so inputs are staged once and read back.
+    def staged(df: DataFrame, name: str) -> DataFrame:
+        _write(df, f"{stage}/{name}")
+        return spark.read.parquet(f"{stage}/{name}")
+
+    days = staged(sale_days(src), "days")
+    _write(_typed(number_days(days), "d_dates"), f"{run}/d_dates")
     _write(dim_store(spark), f"{run}/d_stores")
     _write(dim_document_type(spark), f"{run}/d_document_types")
     d_dates = spark.read.parquet(f"{run}/d_dates")
 
-    _write(dim_customer(src, load_ts, winners=customer_winners(src)), f"{stage}/d_customers")
-    staged_customers = spark.read.parquet(f"{stage}/d_customers")
-    _write(_typed(staged_customers, "d_customers"), f"{run}/d_customers")
+    members = staged(customer_members(src, load_ts), "customer_members")
+    _write(_typed(number_customers(members), "d_customers"), f"{run}/d_customers")
     d_customers = spark.read.parquet(f"{run}/d_customers")
 
     _write(_typed(dim_customer_address(src, d_customers), "d_customer_addresses"), f"{run}/d_customer_addresses")
 
-    _write(dim_product(src, winners=product_winners(src)), f"{stage}/d_products")
-    staged_products = spark.read.parquet(f"{stage}/d_products")
-    _write(_typed(staged_products, "d_products"), f"{run}/d_products")
+    winners = staged(product_winners(src), "product_winners")
+    _write(_typed(number_products(winners), "d_products"), f"{run}/d_products")
     d_products = spark.read.parquet(f"{run}/d_products")
 
-    lines = resolve_fact_keys(fact_lines(src), d_dates, d_customers, d_products)
-    _write(lines, f"{stage}/sales_lines")
-    staged_lines = spark.read.parquet(f"{stage}/sales_lines")
+    till_docs = staged(receipt_documents(src.receipt_export), "till_documents")
+    lines = resolve_fact_keys(fact_lines(src, till_docs=till_docs), d_dates, d_customers, d_products)
+    staged_lines = staged(lines, "sales_lines")
     misses = _first_rows(unresolved_keys(staged_lines, FACT_KEY_CHECKS))
     if misses:
         raise LoadError(f"unresolved keys in sales: {misses}")
@@ -258,7 +270,7 @@ def build_mart(
         if found:
             raise LoadError(f"{check.__name__} failed: {found}")
 
-    counts = control_counts(mart).unionByName(winner_counts(staged_customers, staged_products))
+    counts = control_counts(mart).unionByName(winner_counts(members, winners))
     _write(counts.coalesce(1), f"{run}/_load_counts")
     _delete_own_folder(spark, stage)
 
