@@ -31,7 +31,7 @@ from starmart.functions import (
     year_label,
 )
 from starmart import streaming
-from starmart.plans import approx, conform, cube, dimensions, facts, prepare, reports
+from starmart.plans import approx, conform, cube, dimensions, facts, geography, prepare, reports
 from starmart.plans import mart as mart_plan
 from starmart.session import fresh_location
 from starmart.sources import export_csv, read_order_documents, read_source_table, read_sources, write_documents
@@ -476,3 +476,20 @@ def stream_daily_store_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = fresh_location(spark, "stream-daily-totals")
     streaming.stream_daily_store_totals(spark, sf_dir, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
     return streaming.latest_totals(spark, f"{base}/sink")
+
+
+# ---------------------------------------------------------------- customer geography and baskets
+
+ADDRESS_AS_OF = dt.date(2025, 12, 31)
+
+
+def customer_address_on_date(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return geography.customer_address_on_date(mart_for(spark, sf_dir), ADDRESS_AS_OF)
+
+
+def sales_by_city(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return geography.sales_by_city(mart_for(spark, sf_dir))
+
+
+def basket_size_by_store(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return geography.basket_size_by_store(mart_for(spark, sf_dir))

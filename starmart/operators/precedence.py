@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def first_by_precedence(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
-    """One row per key: the whole row that sorts first by `order_by`, nulls included.
+def first_by_precedence(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], *, last: bool = False
+) -> DataFrame:
+    """One row per key: the whole row that sorts first (or, with `last`, last) by `order_by`.
 
     Fields are never merged across rows. This is a grouped minimum of a struct
     whose leading fields are the ordering, so Spark combines partial minima on
@@ -25,7 +27,8 @@ def first_by_precedence(df: DataFrame, keys: Sequence[str], order_by: Sequence[C
         *[o.alias(f"_order_{i}") for i, o in enumerate(order)],
         *[F.col(f"`{c}`").alias(c) for c in payload],
     )
-    first = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
+    pick = F.max if last else F.min
+    first = df.groupBy(*keys).agg(pick(packed).alias("_first"))
     return first.select(*[F.col(f"`{k}`") for k in keys], *[F.col("_first").getField(c).alias(c) for c in payload]).select(
         *df.columns
     )

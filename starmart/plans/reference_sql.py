@@ -669,6 +669,34 @@ INITIAL_ADDRESSES_SQL = with_tables(
        FROM shop_customers c LEFT JOIN customer_catalog k ON k.nif = c.nif"""
 )
 
+# ------------------------------------------------------------------ customer geography and baskets
+
+CUSTOMER_ADDRESS_ON_DATE_SQL = with_tables(
+    """SELECT c.nif, a.customer_id, a.address, a.city, a.postal_code, a.created_at AS since
+       FROM d_customer_addresses a JOIN d_customers c ON c.id = a.customer_id
+       WHERE CAST(a.created_at AS DATE) <= DATE '2025-12-31'
+       QUALIFY row_number() OVER (PARTITION BY a.customer_id ORDER BY a.created_at DESC, a.id DESC) = 1""",
+    *_MART,
+)
+SALES_BY_CITY_SQL = with_tables(
+    """SELECT city, CAST(sum(t) AS DOUBLE) AS total_sales, count(DISTINCT customer_id) AS customers
+       FROM (SELECT d.customer_id, d.t,
+                    (SELECT a.city FROM d_customer_addresses a
+                     WHERE a.customer_id = d.customer_id AND CAST(a.created_at AS DATE) <= d.sale_date
+                     ORDER BY a.created_at DESC, a.id DESC LIMIT 1) AS city
+             FROM (SELECT customer_id, sale_date, sum(total_amount) AS t FROM sales GROUP BY ALL) d)
+       GROUP BY city ORDER BY total_sales DESC, city NULLS FIRST""",
+    *_MART,
+)
+BASKET_SIZE_BY_STORE_SQL = with_tables(
+    """SELECT st.name, st.location, count(*) AS documents, CAST(sum(v) AS DOUBLE) / count(*) AS avg_document_value,
+              sum(n) / count(*) AS avg_lines_per_document
+       FROM (SELECT store_id, document_num, sum(total_amount) AS v, count(*) AS n FROM sales GROUP BY ALL) d
+            JOIN d_stores st ON st.id = d.store_id
+       GROUP BY st.name, st.location ORDER BY documents DESC, st.name""",
+    *_MART,
+)
+
 # Query name -> reference SQL, for the queries whose result the SQL states exactly.
 REFERENCE_SQL = {
     "dim_date": DIM_DATE_SQL,
@@ -742,6 +770,9 @@ REFERENCE_SQL = {
     "export_pivot_csv": EXPORT_PIVOT_CSV_SQL,
     "stream_document_sales": DOCUMENT_SALES_SQL,
     "stream_receipt_sales": RECEIPT_SALES_SQL,
+    "customer_address_on_date": CUSTOMER_ADDRESS_ON_DATE_SQL,
+    "sales_by_city": SALES_BY_CITY_SQL,
+    "basket_size_by_store": BASKET_SIZE_BY_STORE_SQL,
     "stream_daily_store_totals": with_tables(
         """SELECT store_id, sale_date, CAST(sum(total_amount) AS DOUBLE) AS total_sales, count(*) AS lines
            FROM sales GROUP BY ALL""",

@@ -173,3 +173,31 @@ def test_rerun_gives_identical_mart(spark, built, tmp_path):
         a = sorted(map(tuple, df.collect()), key=str)
         b = sorted(map(tuple, second.tables()[name].collect()), key=str)
         assert a == b, name
+
+
+def test_sales_by_city_uses_the_address_in_force(built):
+    from starmart.plans import geography
+
+    _, _, mart = built
+    assert rows(geography.sales_by_city(mart)) == [("Viseu", 19.0, 1), ("Lisboa", 16.0, 1), (None, 12.0, 2)]
+
+
+def test_address_on_date(built):
+    from starmart.plans import geography
+
+    _, _, mart = built
+    got = rows(geography.customer_address_on_date(mart, dt.date(2024, 6, 1)).select("nif", "address", "since"))
+    assert got == [(N1, "Rua A", dt.datetime(2024, 1, 1))]
+    later = {r["nif"]: r["city"] for r in geography.customer_address_on_date(mart, dt.date(2025, 12, 31)).collect()}
+    assert later == {N1: "Viseu", N3: "Lisboa"}
+
+
+def test_basket_size_by_store(built):
+    from starmart.plans import geography
+
+    _, _, mart = built
+    assert rows(geography.basket_size_by_store(mart)) == [
+        ("Aroma da Sé", "Lisboa", 3, 7.0, 4 / 3),
+        ("Doce Norte", "Viseu", 2, 7.5, 1.5),
+        ("Pastel & Tradição", "Coimbra", 2, 5.5, 1.5),
+    ]
