@@ -10,6 +10,7 @@ from starmart.operators.keys import (
     adaptive_prefix_bucket,
     assign_consecutive_ids,
     broadcast_if_small,
+    expand_copies,
     numeric_bucket,
     prefix_bucket,
     resolve_key,
@@ -34,6 +35,7 @@ __all__ = [
     "check_columns",
     "check_references",
     "check_unique",
+    "expand_copies",
     "first_by_precedence",
     "numeric_bucket",
     "prefix_bucket",

@@ -90,6 +90,7 @@ def assign_consecutive_ids(
     bucket: Column | None = None,
     start: int = 1,
     id_type: str = "bigint",
+    weight: str | None = None,
 ) -> DataFrame:
     """Number rows start, start + 1, ... without gaps in `order_by` order.
 
@@ -102,18 +103,28 @@ def assign_consecutive_ids(
     be repeatable. The bucket must never decrease along `order_by`; a struct
     bucket may refine a later key only under an exact leading key, as in
     struct(store_id, numeric_bucket(nif)).
+
+    With `weight`, each row stands for that many identical rows and takes the
+    first id of a range of that length; expand_copies then makes the copies.
+    Identical rows collapsed this way never crowd one window task.
     """
     order = [_col(c) for c in order_by]
     b = bucket if bucket is not None else F.lit(0)
     tagged = df.withColumn("_bucket", b)
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    size = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
+    counts = tagged.groupBy("_bucket").agg(F.sum(size).alias("_rows"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     rows = offsets.limit(MAX_BUCKETS + 1).collect()
     if len(rows) > MAX_BUCKETS:
         raise ValueError("too many buckets for consecutive ids; use a coarser bucket")
     small = df.sparkSession.createDataFrame(rows, offsets.schema)
-    ranked = tagged.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
+    in_bucket = Window.partitionBy("_bucket").orderBy(*order)
+    if weight:
+        earlier = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
+        ranked = tagged.withColumn("_rn", F.coalesce(F.sum(size).over(earlier), F.lit(0)) + 1)
+    else:
+        ranked = tagged.withColumn("_rn", F.row_number().over(in_bucket))
     small = small.withColumnRenamed("_bucket", "_b")
     # Null-safe: rows whose bucket is null form a bucket of their own.
     numbered = ranked.join(F.broadcast(small), ranked["_bucket"].eqNullSafe(small["_b"]), "inner")
@@ -121,6 +132,29 @@ def assign_consecutive_ids(
     return numbered.withColumn(id_col, new_id).drop("_bucket", "_b", "_rn", "_offset")
 
 
+# Largest group of identical rows that expand_copies expands inside one task.
+COPY_CHUNK = 1 << 17
+
+
+def expand_copies(df: DataFrame, weight: str, id_col: str = "id", chunk: int = COPY_CHUNK) -> DataFrame:
+    """One row per copy: a row of weight m and id i becomes m rows with ids i .. i + m - 1.
+
+    Groups of up to `chunk` copies expand where they are. Larger groups are
+    cut into chunks that are first spread over tasks by a shuffle of the
+    chunk rows alone, so even a group holding a third of all rows is
+    produced by many tasks.
+    """
+    w = F.col(weight).cast("bigint")
+    zero = F.lit(0).cast("bigint")
+    small = df.where(w <= chunk).withColumn("_j", F.explode(F.sequence(zero, w - 1)))
+    big = df.where(w > chunk).withColumn("_c", F.explode(F.sequence(zero, F.floor((w - 1) / chunk))))
+    big = big.repartition(F.col(id_col), F.col("_c"))
+    last = F.least((F.col("_c") + 1) * chunk, w) - 1
+    big = big.withColumn("_j", F.explode(F.sequence(F.col("_c") * chunk, last))).drop("_c")
+    out = small.unionByName(big)
+    return out.withColumn(id_col, (F.col(id_col) + F.col("_j")).cast(df.schema[id_col].dataType)).drop("_j", weight)
+
+
 def resolve_key(
     df: DataFrame,
     dim: DataFrame,

@@ -17,6 +17,7 @@ from starmart.operators import (
     adaptive_numeric_bucket,
     adaptive_prefix_bucket,
     assign_consecutive_ids,
+    expand_copies,
     resolve_key,
     union_sources,
 )
@@ -208,7 +209,10 @@ def fact_lines(
     """All lines of the three stores with document numbers and source order, keys still natural.
 
     Order columns: `_ord_num` (order id or till sale number), `_ord_txt`
-    (document _id) and `_ord_pos` (item id or position).
+    (document _id) and `_ord_pos` (item id or position). Identical till rows
+    (exact repeats) are collapsed into one row with `_copies`, combined
+    map-side, so however many repeats a sale has they travel as one row
+    until number_fact_lines expands them.
     """
     orders, docs, till_docs = numbered_documents(src, first_document, till_docs)
     rel = relational_sales(orders, src.shop_order_items, src.shop_products, ("document_num",))
@@ -218,6 +222,7 @@ def fact_lines(
         F.col("order_id").alias("_ord_num"),
         F.lit(None).cast("string").alias("_ord_txt"),
         F.col("item_id").alias("_ord_pos"),
+        F.lit(1).cast("bigint").alias("_copies"),
     )
     doc = _document_lines(docs, "document_num").select(
         *LINE_COLUMNS,
@@ -225,8 +230,10 @@ def fact_lines(
         F.lit(None).cast("bigint").alias("_ord_num"),
         F.col("doc_id").alias("_ord_txt"),
         F.col("pos").cast("bigint").alias("_ord_pos"),
+        F.lit(1).cast("bigint").alias("_copies"),
     )
-    till = receipt_lines(src.receipt_export).join(
+    typed = receipt_lines(src.receipt_export)
+    till = typed.groupBy(*typed.columns).agg(F.count(F.lit(1)).alias("_copies")).join(
         till_docs.select("sale_date", "nif", "document_num"), ["sale_date", "nif"], "left"
     )
     till = till.select(
@@ -235,6 +242,7 @@ def fact_lines(
         F.col("_sale_no").alias("_ord_num"),
         F.lit(None).cast("string").alias("_ord_txt"),
         F.lit(None).cast("bigint").alias("_ord_pos"),
+        "_copies",
     )
     return union_sources(rel, doc, till)
 
@@ -262,10 +270,10 @@ def number_fact_lines(resolved: DataFrame, start: int = 1) -> DataFrame:
         adaptive_numeric_bucket(resolved, "_ord_num"),
         adaptive_prefix_bucket(resolved, "_ord_txt"),
     )
-    numbered = assign_consecutive_ids(
-        resolved, ["store_id", "_ord_num", "_ord_txt", "_ord_pos"], "id", bucket=bucket, start=start
-    )
-    return numbered.select(
+    # Source order, then the line's own fields so that distinct rows never tie.
+    order = ["store_id", "_ord_num", "_ord_txt", "_ord_pos", "sale_date", "nif", "sku", "quantity", "unit_price"]
+    numbered = assign_consecutive_ids(resolved, order, "id", bucket=bucket, start=start, weight="_copies")
+    return expand_copies(numbered, "_copies", "id").select(
         "id",
         "quantity",
         "unit_price",

@@ -113,3 +113,17 @@ def test_dimensions_do_not_depend_on_partitioning(spark, data_dir, parts):
     a = sorted(map(tuple, dimensions.dim_customer(src).collect()), key=str)
     b = sorted(map(tuple, dimensions.dim_customer(shuffled).collect()), key=str)
     assert a == b
+
+
+@pytest.mark.parametrize("chunk", [2, 1 << 17])
+def test_weighted_ids_and_copies_match_plain_numbering(spark, chunk):
+    from starmart.operators import expand_copies
+
+    rows = [(k, t) for k, t, n in [(1, "a", 1), (2, "b", 5), (3, "c", 1), (7, "d", 3)] for _ in range(n)]
+    plain = assign_consecutive_ids(spark.createDataFrame(rows, "k int, t string"), ["k", "t"], "id", start=5)
+    grouped = spark.createDataFrame(rows, "k int, t string").groupBy("k", "t").agg(F.count(F.lit(1)).alias("n"))
+    weighted = assign_consecutive_ids(grouped, ["k", "t"], "id", bucket=numeric_bucket("k", 1), start=5, weight="n")
+    expanded = expand_copies(weighted, "n", "id", chunk=chunk)
+    assert sorted(map(tuple, expanded.select("k", "t", "id").collect())) == sorted(
+        map(tuple, plain.select("k", "t", "id").collect())
+    )
