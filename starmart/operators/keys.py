@@ -136,23 +136,32 @@ def assign_consecutive_ids(
 COPY_CHUNK = 1 << 17
 
 
-def expand_copies(df: DataFrame, weight: str, id_col: str = "id", chunk: int = COPY_CHUNK) -> DataFrame:
+def expand_copies(
+    df: DataFrame, weight: str, id_col: str = "id", chunk: int = COPY_CHUNK, max_weight: int | None = None
+) -> DataFrame:
     """One row per copy: a row of weight m and id i becomes m rows with ids i .. i + m - 1.
 
     Groups of up to `chunk` copies expand where they are. Larger groups are
     cut into chunks that are first spread over tasks by a shuffle of the
     chunk rows alone, so even a group holding a third of all rows is
-    produced by many tasks.
+    produced by many tasks. A known `max_weight` (for example from a scan
+    of the input before numbering) skips the branches that cannot occur.
     """
     w = F.col(weight).cast("bigint")
     zero = F.lit(0).cast("bigint")
+    id_type = df.schema[id_col].dataType
+    if max_weight is not None and max_weight <= 1:
+        return df.drop(weight)
+    if max_weight is not None and max_weight <= chunk:
+        out = df.withColumn("_j", F.explode(F.sequence(zero, w - 1)))
+        return out.withColumn(id_col, (F.col(id_col) + F.col("_j")).cast(id_type)).drop("_j", weight)
     small = df.where(w <= chunk).withColumn("_j", F.explode(F.sequence(zero, w - 1)))
     big = df.where(w > chunk).withColumn("_c", F.explode(F.sequence(zero, F.floor((w - 1) / chunk))))
     big = big.repartition(F.col(id_col), F.col("_c"))
     last = F.least((F.col("_c") + 1) * chunk, w) - 1
     big = big.withColumn("_j", F.explode(F.sequence(F.col("_c") * chunk, last))).drop("_c")
     out = small.unionByName(big)
-    return out.withColumn(id_col, (F.col(id_col) + F.col("_j")).cast(df.schema[id_col].dataType)).drop("_j", weight)
+    return out.withColumn(id_col, (F.col(id_col) + F.col("_j")).cast(id_type)).drop("_j", weight)
 
 
 def resolve_key(

@@ -7,7 +7,7 @@ medians, and per-SKU line counts for heavy hitters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import month_label
@@ -41,12 +41,13 @@ def approx_top_skus(mart: Mart, min_share: float = 0.01, floor_share: float = 0.
 
     Lines are counted per product id (partial counts combined map-side; the
     product dimension bounds the groups), then SKUs at or above `floor_share`
-    are kept, which includes every SKU above `min_share`.
+    of the line total are kept, which includes every SKU above `min_share`.
     """
+    if not floor_share <= min_share:
+        raise ValueError("floor_share must not exceed min_share")
+    total = mart.sales.count()
     per_product = mart.sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("_lines"))
-    everything = Window.partitionBy()
-    share = per_product.withColumn("_share", F.col("_lines") / F.sum("_lines").over(everything))
-    top = share.where(F.col("_share") >= floor_share)
+    top = per_product.where(F.col("_lines") >= F.lit(floor_share * total))
     skus = mart.d_products.select(F.col("id").alias("product_id"), "sku")
     return top.join(skus, "product_id").select("sku", F.col("_lines").cast("double").alias("approx_lines")).orderBy(
         F.desc("approx_lines"), "sku"

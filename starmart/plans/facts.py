@@ -273,7 +273,8 @@ def number_fact_lines(resolved: DataFrame, start: int = 1) -> DataFrame:
     # Source order, then the line's own fields so that distinct rows never tie.
     order = ["store_id", "_ord_num", "_ord_txt", "_ord_pos", "sale_date", "nif", "sku", "quantity", "unit_price"]
     numbered = assign_consecutive_ids(resolved, order, "id", bucket=bucket, start=start, weight="_copies")
-    return expand_copies(numbered, "_copies", "id").select(
+    most = resolved.agg(F.max("_copies")).first()[0]
+    return expand_copies(numbered, "_copies", "id", max_weight=most).select(
         "id",
         "quantity",
         "unit_price",

@@ -46,7 +46,7 @@ from starmart.plans.facts import (
     receipt_documents,
     resolve_fact_keys,
 )
-from starmart.sources import Sources
+from starmart.sources import Sources, write_table
 
 
 class LoadError(RuntimeError):
@@ -155,10 +155,7 @@ def _typed(df: DataFrame, table: str) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    w = df.write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(path)
+    write_table(df, path, partition_by=partition_by)
 
 
 def _first_rows(df: DataFrame, n: int = 20) -> list:

@@ -1,6 +1,13 @@
 """Sources and sinks: the three stores, the catalogs, and mart/file writers."""
 
-from starmart.sources.files import read_catalog, read_order_documents, read_sales_csv, write_documents, export_csv
+from starmart.sources.files import (
+    export_csv,
+    read_catalog,
+    read_order_documents,
+    read_sales_csv,
+    write_documents,
+    write_table,
+)
 from starmart.sources.tables import Sources, read_relational, read_source_table, read_sources
 
 __all__ = [
@@ -13,4 +20,5 @@ __all__ = [
     "read_source_table",
     "read_sources",
     "write_documents",
+    "write_table",
 ]

@@ -77,3 +77,23 @@ def export_csv(
         .option("encoding", "UTF-8")
         .csv(path)
     )
+
+
+def write_table(
+    df: DataFrame,
+    path: str,
+    *,
+    partition_by: str | list[str] | None = None,
+    sort_within: list[str] | None = None,
+    mode: str = "errorifexists",
+) -> None:
+    """Write a table as Parquet, optionally partitioned and sorted within files.
+
+    Sorting within files keeps Parquet row-group statistics tight for the
+    sort columns, so range filters on them skip row groups.
+    """
+    out = df.sortWithinPartitions(*sort_within) if sort_within else df
+    w = out.write.mode(mode)
+    if partition_by:
+        w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
+    w.parquet(path)

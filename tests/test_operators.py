@@ -127,3 +127,13 @@ def test_weighted_ids_and_copies_match_plain_numbering(spark, chunk):
     assert sorted(map(tuple, expanded.select("k", "t", "id").collect())) == sorted(
         map(tuple, plain.select("k", "t", "id").collect())
     )
+
+
+@pytest.mark.parametrize("known", [None, 5, 1])
+def test_expand_copies_with_known_largest_group(spark, known):
+    from starmart.operators import expand_copies
+
+    rows = [(10, 3), (20, 1), (30, 2)] if known != 1 else [(10, 1), (20, 1)]
+    df = spark.createDataFrame(rows, "id bigint, n bigint")
+    got = sorted(r["id"] for r in expand_copies(df, "n", "id", max_weight=known).collect())
+    assert got == sorted(i + j for i, n in rows for j in range(n))
