@@ -83,12 +83,12 @@ def map_document_type(code: Column, *, strict: bool = True) -> Column:
     """Document code to type id (exact, case-sensitive). Unknown codes fail when strict."""
     mapped = None
     for name, type_id in config.DOCUMENT_CODES:
-        mapped = (F.when(code == name, F.lit(type_id)) if mapped is None else mapped.when(code == name, F.lit(type_id)))
+        hit = code == name
+        mapped = F.when(hit, F.lit(type_id)) if mapped is None else mapped.when(hit, F.lit(type_id))
     mapped = mapped.cast("smallint")
     if strict:
-        return F.when(mapped.isNotNull(), mapped).otherwise(
-            F.raise_error(F.concat(F.lit("unknown document_type: "), F.coalesce(code, F.lit("null"))))
-        )
+        unknown = F.concat(F.lit("unknown document_type: "), F.coalesce(code, F.lit("null")))
+        return F.coalesce(mapped, F.raise_error(unknown))
     return mapped
 
 

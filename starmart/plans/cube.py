@@ -107,7 +107,7 @@ def filter_members(mart: Mart, members: Sequence[tuple[str, object]], sales: Dat
     return out
 
 
-def _time_keys(level: str) -> list[Column]:
+def time_keys(level: str) -> list[Column]:
     d = F.col("sale_date")
     if level == "day":
         return [d.alias("_k_date")]
@@ -120,7 +120,7 @@ def _time_keys(level: str) -> list[Column]:
     raise ValueError(f"unknown time level {level!r}")
 
 
-def _period_label(level: str, text_year: bool = True) -> Column:
+def period_label(level: str, text_year: bool = True) -> Column:
     if level == "day":
         return day_label("_k_date")
     if level == "month":
@@ -130,8 +130,17 @@ def _period_label(level: str, text_year: bool = True) -> Column:
     return F.col("_k_year").cast("string") if text_year else F.col("_k_year")
 
 
+# Chronological sort keys of each time level, as named by time_keys.
+SORT_KEYS = {
+    "day": ["_k_date"],
+    "month": ["_k_year", "_k_month"],
+    "quarter": ["_k_year", "_k_quarter"],
+    "year": ["_k_year"],
+}
+
+
 def _sort_keys(level: str) -> list[str]:
-    return {"day": ["_k_date"], "month": ["_k_year", "_k_month"], "quarter": ["_k_year", "_k_quarter"], "year": ["_k_year"]}[level]
+    return SORT_KEYS[level]
 
 
 def by_period(
@@ -147,7 +156,7 @@ def by_period(
     Measures: total_sales, num_transactions and avg_transaction_value.
     """
     aggs = [total_sales().alias("_total"), F.count(F.lit(1)).alias("num_transactions")]
-    g = sales.groupBy(*_time_keys(level)).agg(*aggs)
+    g = sales.groupBy(*time_keys(level)).agg(*aggs)
     keys = _sort_keys(level)
     g = g.orderBy(*keys)
     if limit is not None:
@@ -157,7 +166,7 @@ def by_period(
         "num_transactions": F.col("num_transactions"),
         "avg_transaction_value": (as_double("_total") / F.col("num_transactions")).alias("avg_transaction_value"),
     }
-    out = g.select(_period_label(level).alias(label), *[cols[m] for m in measures], *keys, "_total")
+    out = g.select(period_label(level).alias(label), *[cols[m] for m in measures], *keys, "_total")
     return out.orderBy(*keys).drop(*keys, "_total")
 
 
@@ -189,12 +198,12 @@ def rollup_time(mart: Mart, level: str, sales: DataFrame | None = None) -> DataF
     limit = config.PERIOD_LIMIT if level == "day" else None
     aggs = [total_sales().alias("_total")]
     keys = _sort_keys(level)
-    g = s.groupBy(*_time_keys(level)).agg(*aggs).orderBy(*keys)
+    g = s.groupBy(*time_keys(level)).agg(*aggs).orderBy(*keys)
     if limit is not None:
         g = g.limit(limit)
     everything = Window.partitionBy()
     out = g.select(
-        _period_label(level).alias("period"),
+        period_label(level).alias("period"),
         as_double("_total").alias("total_sales"),
         as_double(F.sum("_total").over(everything)).alias("period_total"),
         *keys,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart import config
 from starmart.functions import mask_email
 from starmart.operators import broadcast_if_small
-from starmart.plans.cube import as_double, by_period, filter_date_range, total_sales
+from starmart.plans.cube import SORT_KEYS, as_double, by_period, filter_date_range, period_label, time_keys, total_sales
 from starmart.plans.mart import Mart
 
 
@@ -103,20 +103,15 @@ def sales_by_period(mart: Mart, grain: str, sales: DataFrame | None = None) -> D
 def period_summary(mart: Mart, grain: str = "month", sales: DataFrame | None = None) -> DataFrame:
     """One row: grand_total, mean per period with sales, best_total and best_period (earliest on a tie)."""
     s = sales if sales is not None else mart.sales
-    keys = {"day": [F.col("sale_date").alias("_d")], "month": [F.col("sale_year").alias("_y"), F.month("sale_date").alias("_m")], "year": [F.col("sale_year").alias("_y")]}[grain]
-    per = s.groupBy(*keys).agg(total_sales().alias("_total"))
-    label = {
-        "day": F.date_format("_d", "dd/MM/yyyy"),
-        "month": F.date_format(F.make_date("_y", "_m", F.lit(1)), "MM/yyyy"),
-        "year": F.col("_y").cast("string"),
-    }[grain]
-    order = {"day": ["_d"], "month": ["_y", "_m"], "year": ["_y"]}[grain]
-    rank = F.struct(-F.col("_total"), *[F.col(c) for c in order])
+    if grain not in ("day", "month", "year"):
+        raise ValueError("grain must be day, month or year")
+    per = s.groupBy(*time_keys(grain)).agg(total_sales().alias("_total"))
+    rank = F.struct(-F.col("_total"), *[F.col(c) for c in SORT_KEYS[grain]])
     g = per.agg(
         F.sum("_total").alias("_grand"),
         F.count(F.lit(1)).alias("_periods"),
         F.max("_total").alias("_best"),
-        F.min_by(label, rank).alias("best_period"),
+        F.min_by(period_label(grain), rank).alias("best_period"),
     )
     return g.select(
         as_double(F.coalesce(F.col("_grand"), F.lit(0))).alias("grand_total"),
