@@ -327,3 +327,33 @@ def dimension_members(mart: Mart, limit: int = config.MEMBER_LIMIT) -> DataFrame
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def star_join(mart: Mart, dims: Sequence[str], sales: DataFrame | None = None) -> DataFrame:
+    """Fact lines with a label column for each named dimension, each dimension joined once.
+
+    Member dimensions (store, product, customer, document_type) add their name
+    under the dimension's own name; year and month add text labels computed from
+    the fact's own date, with no join. Only the dimensions asked for are joined:
+    the planner does not drop an unused inner join by itself. Stores and
+    document types are broadcast after a size check; customers and products are
+    left to the planner.
+    """
+    if len(set(dims)) != len(dims):
+        raise ValueError(f"a dimension appears twice: {list(dims)}")
+    out = sales if sales is not None else mart.sales
+    tables = mart.tables()
+    for d in dims:
+        if d in MEMBER_DIMENSIONS:
+            dim = MEMBER_DIMENSIONS[d]
+            lookup = tables[dim.table].select(F.col("id").alias(dim.fk), F.col(dim.label).alias(d))
+            if dim.table in ("d_stores", "d_document_types"):
+                lookup = broadcast_if_small(lookup)
+            out = out.join(lookup, dim.fk)
+        elif d == "year":
+            out = out.withColumn("year", F.col("sale_year").cast("string"))
+        elif d == "month":
+            out = out.withColumn("month", month_label("sale_date"))
+        else:
+            raise ValueError(f"unknown dimension {d!r}")
+    return out

@@ -61,3 +61,13 @@ def test_unlimited_groupings_sum_to_the_same_total(mart):
         cube.pivot_long(mart, "document_type", "month"),
     ):
         assert sum(r["total_sales"] for r in df.collect()) == pytest.approx(grand)
+
+
+def test_star_join_keeps_every_line_and_joins_only_what_is_asked(mart):
+    joined = cube.star_join(mart, ["store", "document_type", "month"])
+    assert joined.count() == mart.sales.count()
+    assert {"store", "document_type", "month"} <= set(joined.columns)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "d_products" not in plan and "d_customers" not in plan
+    with pytest.raises(ValueError):
+        cube.star_join(mart, ["store", "store"])
