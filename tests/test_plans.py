@@ -63,3 +63,19 @@ def test_slice_by_year_needs_no_join(spark, location):
     plan = plan_of(cube.slice_cube(mart, "year", 2024))
     assert "Join" not in plan
     assert "PartitionFilters: [isnotnull(sale_year" in plan
+
+
+def test_numbering_never_funnels_rows_through_one_partition(spark, data_dir, scratch):
+    from starmart.plans import dimensions, facts
+    from starmart.sources import read_sources
+
+    location = f"{data_dir}/sf0.001"
+    mart = jobs.mart_for(spark, location)
+    src = read_sources(spark, location)
+    lines = facts.resolve_fact_keys(facts.fact_lines(src), mart.d_dates, mart.d_customers, mart.d_products)
+    lines.write.parquet(f"{scratch}/lines")
+    staged = spark.read.parquet(f"{scratch}/lines")
+    for df in (facts.number_fact_lines(staged), dimensions.dim_customer(src), dimensions.dim_product(src)):
+        plan = plan_of(df)
+        assert "SinglePartition" not in plan
+        assert "Window" in plan
