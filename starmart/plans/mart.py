@@ -150,6 +150,29 @@ def check_mart_columns(mart: Mart) -> DataFrame:
     return out
 
 
+def integrity_problems(mart: Mart) -> DataFrame:
+    """All three integrity checks in one shape, so a load runs them as one job.
+
+    (check, table_name, subject, value, rows): check is 'unique_key',
+    'reference' or 'column'; subject the key, column or column:rule; value the
+    offending key value or missing reference (null for column rules).
+    """
+    unique = check_unique_keys(mart).select(
+        F.lit("unique_key").alias("check"), "table_name", F.col("key_name").alias("subject"),
+        F.col("key_value").alias("value"), "rows",
+    )
+    refs = check_mart_references(mart).select(
+        F.lit("reference").alias("check"), "table_name", F.col("column_name").alias("subject"),
+        F.col("missing_value").alias("value"), "rows",
+    )
+    cols = check_mart_columns(mart).select(
+        F.lit("column").alias("check"), "table_name",
+        F.concat("column_name", F.lit(":"), "rule").alias("subject"),
+        F.lit(None).cast("string").alias("value"), "rows",
+    )
+    return unique.unionByName(refs).unionByName(cols)
+
+
 def _typed(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(name).cast(type_).alias(name) for name, type_ in schemas.MART_COLUMNS[table]])
 
@@ -262,10 +285,9 @@ def build_mart(
     _write(sales, f"{run}/sales", partition_by="sale_year")
 
     mart = read_tables(spark, run)
-    for check in (check_unique_keys, check_mart_references, check_mart_columns):
-        found = _first_rows(check(mart))
-        if found:
-            raise LoadError(f"{check.__name__} failed: {found}")
+    found = _first_rows(integrity_problems(mart))
+    if found:
+        raise LoadError(f"integrity checks failed: {found}")
 
     counts = control_counts(mart).unionByName(winner_counts(members, winners))
     _write(counts.coalesce(1), f"{run}/_load_counts")

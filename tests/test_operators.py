@@ -137,3 +137,20 @@ def test_expand_copies_with_known_largest_group(spark, known):
     df = spark.createDataFrame(rows, "id bigint, n bigint")
     got = sorted(r["id"] for r in expand_copies(df, "n", "id", max_weight=known).collect())
     assert got == sorted(i + j for i, n in rows for j in range(n))
+
+
+def test_integrity_problems_report_a_broken_mart(spark, data_dir):
+    import dataclasses
+
+    from starmart import jobs
+    from starmart.plans.mart import integrity_problems
+
+    mart = jobs.mart_for(spark, f"{data_dir}/sf0.001")
+    assert integrity_problems(mart).count() == 0
+    broken = dataclasses.replace(
+        mart,
+        sales=mart.sales.unionByName(mart.sales.limit(1)),
+        d_products=mart.d_products.where(F.col("id") != 1),
+    )
+    checks = {r["check"] for r in integrity_problems(broken).collect()}
+    assert {"unique_key", "reference"} <= checks
