@@ -21,14 +21,19 @@ def first_by_precedence(
     tie must be equal in every column).
     """
     keys = list(keys)
-    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     payload = [c for c in df.columns if c not in keys]
-    packed = F.struct(
-        *[o.alias(f"_order_{i}") for i, o in enumerate(order)],
-        *[F.col(f"`{c}`").alias(c) for c in payload],
-    )
+    leading: list[Column] = []
+    named: list[str] = []
+    for i, o in enumerate(order_by):
+        if isinstance(o, str) and o in payload and o not in named:
+            leading.append(F.col(f"`{o}`").alias(o))
+            named.append(o)
+        else:
+            leading.append((F.col(o) if isinstance(o, str) else o).alias(f"_order_{i}"))
+    # Ordering columns that are also payload travel once, at the front.
+    packed = F.struct(*leading, *[F.col(f"`{c}`").alias(c) for c in payload if c not in named])
     pick = F.max if last else F.min
     first = df.groupBy(*keys).agg(pick(packed).alias("_first"))
-    return first.select(*[F.col(f"`{k}`") for k in keys], *[F.col("_first").getField(c).alias(c) for c in payload]).select(
-        *df.columns
-    )
+    return first.select(
+        *[F.col(f"`{k}`") for k in keys], *[F.col("_first").getField(c).alias(c) for c in payload]
+    ).select(*df.columns)

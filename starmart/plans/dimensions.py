@@ -82,7 +82,7 @@ def customer_winners(src: Sources) -> DataFrame:
     """
     cand = conform_customers(src, with_order=True)
     cand = cand.withColumn("nif", _fail_if_null(F.col("nif"), "customer record without a valid nif"))
-    return first_by_precedence(cand, ["nif"], [F.col(c) for c in PRECEDENCE])
+    return first_by_precedence(cand, ["nif"], list(PRECEDENCE))
 
 
 def email_rewrites(winners: DataFrame) -> DataFrame:
