@@ -14,6 +14,7 @@ from starmart.operators.keys import (
     numeric_bucket,
     prefix_bucket,
     resolve_key,
+    running_total,
     unresolved_keys,
 )
 from starmart.operators.precedence import first_by_precedence
@@ -40,6 +41,7 @@ __all__ = [
     "numeric_bucket",
     "prefix_bucket",
     "resolve_key",
+    "running_total",
     "union_distinct",
     "union_sources",
     "unresolved_keys",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -132,6 +133,39 @@ def assign_consecutive_ids(
     return numbered.withColumn(id_col, new_id).drop("_bucket", "_b", "_rn", "_offset")
 
 
+def running_total(
+    df: DataFrame,
+    by: Sequence[str],
+    slice_col: str,
+    order_by: Sequence[Column | str],
+    out: str,
+    weight: str | None = None,
+) -> DataFrame:
+    """Add how many rows of the same `by` group come before each row (with `weight`: their sum).
+
+    A group may hold most of the table. Its rows lie in slices: `slice_col` is
+    their number, and rows are ordered by it first and by `order_by` within.
+    Only the slices' totals are summed along a group; rows are sorted within
+    their slice. `df` is read twice, so it should be staged or cheap.
+    """
+    keys = [*by, slice_col]
+    size = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
+    sums = df.groupBy(*keys).agg(F.sum(size).alias("_rows"))
+    earlier = Window.partitionBy(*by) if by else Window.partitionBy()
+    earlier = earlier.orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
+    )
+    within = Window.partitionBy(*keys).orderBy(*[_col(c) for c in order_by]).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = df.withColumn("_before", F.coalesce(F.sum(size).over(within), F.lit(0)))
+    same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    joined = ranked.join(offsets, on=reduce(Column.__and__, same), how="inner")
+    return joined.withColumn(out, F.col("_before") + F.col("_offset")).drop(
+        "_before", "_offset", *[f"_k{i}" for i in range(len(keys))]
+    )
+
+
 # Largest group of identical rows that expand_copies expands inside one task.
 COPY_CHUNK = 1 << 17
 

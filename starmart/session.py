@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -30,3 +30,14 @@ def scratch_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared scratch root."""
     return f"{scratch_root(spark)}/starmart/{name}-{uuid.uuid4().hex}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once to the shared scratch folder and read it back.
+
+    What follows then starts from files that every executor can read, so a
+    lost executor costs no recomputation and several readers see the same rows.
+    """
+    location = fresh_location(df.sparkSession, name)
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
