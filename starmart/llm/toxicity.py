@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starmart.llm import textarrays as ta
 from starmart.llm.folds import fitting_sample
 
-FIT_ROWS = 20_000
+FIT_ROWS = 12_000
 FEATURES = 512
 THRESHOLD = 0.3
 
@@ -59,7 +59,7 @@ def choose_words(toxic: list[np.ndarray], mixed: list[np.ndarray], features: int
     return np.sort(known[np.lexsort((known, -gain))[:features]])
 
 
-def fit_pu(toxic: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 600, rate: float = 0.05, decay: float = 1e-3) -> tuple[np.ndarray, float]:
+def fit_pu(toxic: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 600, rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic classifier by non-negative positive-unlabelled learning.
 
     Rows are texts, columns features. `prior` is the share of toxic texts in

@@ -192,6 +192,8 @@ def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
                 yield emit(rows)
                 i = j
 
-    part = F.floor(F.col("offset") / (4 * READ_BYTES))
-    near = index.select("file", "offset", "length").repartition("file", part).sortWithinPartitions("file", "offset")
+    stretch = 4 * READ_BYTES
+    tasks = -(-(index.agg(F.sum("length")).first()[0] or 1) // stretch)  # by bytes to read: the index rows are small
+    places = index.select("file", "offset", "length")
+    near = places.repartition(tasks, "file", F.floor(F.col("offset") / stretch)).sortWithinPartitions("file", "offset")
     return near.mapInArrow(read, schema)
