@@ -87,12 +87,9 @@ def train(docs: DataFrame, fit_rows: int = FIT_ROWS, per_language: int = CENTROI
     """Fit centroids on about `fit_rows` documents with text and a `lang`; None if there are none."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for a, b in ta.slices(texts):
-                counts = ngram_counts(texts[a:b]).astype(np.float32)
-                vectors = pa.array([row.tobytes() for row in counts], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), vectors], names=["lang", "counts"])
+        for batch, texts in ta.batch_slices(batches, 1):
+            vectors = pa.array([row.tobytes() for row in ngram_counts(texts)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), vectors], names=["lang", "counts"])
 
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
     sample = fitting_sample(known, fit_rows).select(F.col("lang").cast("string"), "text")
@@ -140,8 +137,8 @@ def predict(docs: DataFrame, model: LanguageModel | None, least_cosine: float =
     """
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = classify(batch.column(1).to_pylist(), model, least_cosine)
+        for batch, texts in ta.batch_slices(batches, 1):
+            found = classify(texts, model, least_cosine)
             kinds = (pa.string(), pa.float64(), pa.float64(), pa.bool_())
             columns = [pa.array(x, k) for x, k in zip(found, kinds, strict=True)]
             names = ["doc_id", "lang_pred", "score", "cosine", "rejected"]
@@ -157,8 +154,8 @@ def keep_known(docs: DataFrame, model: LanguageModel | None, least_cosine: float
     text, lang = docs.columns.index("text"), docs.columns.index("lang")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = classify(batch.column(text).to_pylist(), model, least_cosine)
+        for batch, texts in ta.batch_slices(batches, text):
+            found = classify(texts, model, least_cosine)
             columns = list(batch.columns)
             columns[lang] = pa.array(found.langs, batch.schema.field(lang).type)
             yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(pa.array(~found.rejected))

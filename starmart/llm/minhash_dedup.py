@@ -113,17 +113,15 @@ def _sketch(docs: DataFrame) -> DataFrame:
     """doc_id, a digest of the text, and the band keys (none for a text without words)."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for a, b in ta.slices(texts):
-                found = elements(texts[a:b])
-                keys = band_keys(signatures(found, b - a)).view(np.int64)
-                filled = np.bincount(found.text, minlength=b - a) > 0
-                digests = [blake2b(t.encode("utf-8", "surrogatepass"), digest_size=16).digest() for t in texts[a:b]]
-                ends = np.concatenate([[0], np.cumsum(filled * BANDS)]).astype(np.int32)
-                held = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[filled].reshape(-1)))
-                columns = [batch.column(0).slice(a, b - a), pa.array(digests, pa.binary()), held]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "digest", "bands"])
+        for batch, texts in ta.batch_slices(batches, 1):
+            found = elements(texts)
+            keys = band_keys(signatures(found, len(texts))).view(np.int64)
+            filled = np.bincount(found.text, minlength=len(texts)) > 0
+            digests = [blake2b((t or "").encode("utf-8", "surrogatepass"), digest_size=16).digest() for t in texts]
+            ends = np.concatenate([[0], np.cumsum(filled * BANDS)]).astype(np.int32)
+            held = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[filled].reshape(-1)))
+            columns = [batch.column(0), pa.array(digests, pa.binary()), held]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "digest", "bands"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         sketch, "doc_id bigint, digest binary, bands array<bigint>"
@@ -134,18 +132,16 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
     """id and the shingles of its text: sorted 32-bit hashes and their weights, both as bytes."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for a, b in ta.slices(texts):
-                found = elements(texts[a:b])
-                cuts = np.searchsorted(found.text, np.arange(b - a + 1))
-                hashes, weights = [], []
-                for i, j in zip(cuts[:-1], cuts[1:], strict=True):
-                    short, at = np.unique((found.hashes[i:j] >> np.uint64(32)).astype(np.uint32), return_index=True)
-                    hashes.append(short.tobytes())
-                    weights.append(found.weights[i:j][at].astype(np.float32).tobytes())
-                columns = [batch.column(0).slice(a, b - a), pa.array(hashes, pa.binary()), pa.array(weights, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "hashes", "weights"])
+        for batch, texts in ta.batch_slices(batches, 1):
+            found = elements(texts)
+            cuts = np.searchsorted(found.text, np.arange(len(texts) + 1))
+            hashes, weights = [], []
+            for i, j in zip(cuts[:-1], cuts[1:], strict=True):
+                short, at = np.unique((found.hashes[i:j] >> np.uint64(32)).astype(np.uint32), return_index=True)
+                hashes.append(short.tobytes())
+                weights.append(found.weights[i:j][at].astype(np.float32).tobytes())
+            columns = [batch.column(0), pa.array(hashes, pa.binary()), pa.array(weights, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "hashes", "weights"])
 
     return docs.mapInArrow(collect, "id bigint, hashes binary, weights binary")
 

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm import textarrays as ta
+
 # Kinds in the order in which spans with one start are listed.
 ASSIGN, ACCESS, HEX, CHECKED = KINDS = ("assign", "access", "hex", "checked")
 MASK = "[secret]"
@@ -125,11 +127,8 @@ def scan_documents(docs: DataFrame) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-        for batch in batches:
-            found = [
-                [{"kind": s.kind, "start": s.start, "end": s.end} for s in find_secrets(t.as_py())] if t.is_valid else []
-                for t in batch.column(1)
-            ]
+        for batch, texts in ta.batch_slices(batches, 1):
+            found = [[{"kind": s.kind, "start": s.start, "end": s.end} for s in find_secrets(t or "")] for t in texts]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(item))], names=["doc_id", "spans"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -149,13 +148,12 @@ def mask_documents(docs: DataFrame) -> DataFrame:
     text, size = names.index("text"), names.index("n_chars")
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, texts in ta.batch_slices(batches, text):
             clean, sizes = [], []
-            for value, n in zip(batch.column(text), batch.column(size), strict=True):
-                old = value.as_py()
+            for old, n in zip(texts, batch.column(size).to_pylist(), strict=True):
                 new = mask_secrets(old, spans) if old and (spans := find_secrets(old)) else old
                 clean.append(new)
-                sizes.append(n.as_py() if new is old else len(new))
+                sizes.append(n if new is old else len(new))
             columns = list(batch.columns)
             columns[text] = pa.array(clean, batch.schema.field(text).type)
             columns[size] = pa.array(sizes, batch.schema.field(size).type)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm import textarrays as ta
 from starmart.llm import tokenizing
 from starmart.operators import running_total
 from starmart.session import staged
@@ -144,8 +145,8 @@ def tokenise(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizing.word_tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], tokenizer))
-        for batch in batches:
-            ids, bounds = encoder.encode(batch.column(1).to_pylist())
+        for batch, texts in ta.batch_slices(batches, 1):
+            ids, bounds = encoder.encode(texts)
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
             bounds = bounds + np.arange(len(bounds))
             sizes = np.diff(bounds)
@@ -155,16 +156,14 @@ def tokenise(
             start = piece * capacity
             length = np.minimum(capacity, sizes[doc] - start)
             ends = np.concatenate([[0], np.cumsum(length) * 4]).astype(np.int64)
-            held = pa.Array.from_buffers(
-                pa.large_binary(), len(doc), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(ids.tobytes())]
-            )
+            buffers = [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(ids.tobytes())]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).take(pa.array(doc)),
                     pa.array(piece, pa.int32()),
                     pa.array(start, pa.int64()),
                     pa.array(length, pa.int64()),
-                    held.cast(pa.binary()),
+                    pa.Array.from_buffers(pa.large_binary(), len(doc), buffers).cast(pa.binary()),
                 ],
                 names=["doc_id", "piece", "start", "length", "ids"],
             )

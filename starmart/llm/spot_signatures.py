@@ -157,20 +157,18 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, spots, ended = [], [], False
-        for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            rows = list(zip(batch.column(0).to_pylist(), texts, batch.column(2).to_pylist(), strict=True))
-            for a, b in ta.slices(texts):
-                part = rows[a:b]
-                while len(part) > 1 and part[-2][2]:  # equal ids may bring several followers; the first counts
-                    part.pop()
-                if ended or not part:
-                    continue
-                part, found = last + part, spots + spot_sets([r[1] for r in part])
-                ended = bool(part[-1][2])
-                if len(part) > 1:
-                    yield compare(part, found)
-                last, spots = part[-1:], found[-1:]
+        for batch, texts in ta.batch_slices(batches, 1):
+            if ended:
+                continue
+            ids, follows = batch.column(0).to_pylist(), batch.column(2).to_pylist()
+            part = list(zip(ids, [t or "" for t in texts], follows, strict=True))
+            while len(part) > 1 and part[-2][2]:  # equal ids may bring several followers; the first counts
+                part.pop()
+            part, found = last + part, spots + spot_sets([r[1] for r in part])
+            ended = bool(part[-1][2])
+            if len(part) > 1:
+                yield compare(part, found)
+            last, spots = part[-1:], found[-1:]
         if last and not ended:
             yield compare(last * 2, spots * 2)
 

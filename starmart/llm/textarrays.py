@@ -1,20 +1,23 @@
 """Texts as numpy arrays: code points, words and word shingles of many documents at once.
 
 The functions run inside Spark tasks on slices of an Arrow batch. A slice holds
-a bounded number of characters, or one text if that is longer, so memory
+a bounded number of texts and characters, or one text if that is longer, so memory
 follows the slice and the longest text, not the table.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_CHARS = 1 << 20
+SLICE_TEXTS = 512
 SPACE, LETTER, NUMBER, MARK, OTHER = range(5)
 _SPACES = (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _BASE = 0x9E3779B97F4A7C15
@@ -62,17 +65,30 @@ def _base_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
-def slices(texts: Sequence[str | None], chars: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts that together hold about `chars` characters, at least one text each."""
+def _ranges(sizes: Iterable[int], most: int) -> Iterator[tuple[int, int]]:
     start = held = 0
-    for i, text in enumerate(texts):
-        size = len(text or "") + 1
-        if i > start and held + size > chars:
-            yield start, i
-            start, held = i, 0
+    end = -1
+    for end, size in enumerate(sizes):
+        if end > start and (held + size > most or end - start == SLICE_TEXTS):
+            yield start, end
+            start, held = end, 0
         held += size
-    if start < len(texts):
-        yield start, len(texts)
+    if end >= 0:
+        yield start, end + 1
+
+
+def slices(texts: Sequence[str | None]) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive texts of a bounded number and size, at least one text each."""
+    return _ranges((len(t or "") + 1 for t in texts), SLICE_CHARS)
+
+
+def batch_slices(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
+    """Parts of Arrow batches with the texts of one column, so that only a slice's texts exist in Python at a time."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        for a, b in _ranges(sizes.tolist(), SLICE_CHARS):
+            part = batch.slice(a, b - a)
+            yield part, part.column(column).to_pylist()
 
 
 def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:

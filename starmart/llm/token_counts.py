@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from starmart.llm import textarrays as ta
 from starmart.llm import tokenizing
 
 KEYS = ("source", "lang", "tokenizer")
@@ -33,8 +34,8 @@ def count_tokens(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", folder:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizing.word_tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], tokenizer))
-        for batch in batches:
-            _, bounds = encoder.encode(batch.column(3).to_pylist())
+        for batch, texts in ta.batch_slices(batches, 3):
+            _, bounds = encoder.encode(texts)
             tokens = pa.array(bounds[1:] - bounds[:-1], pa.int64())
             names = pa.array([tokenizer] * batch.num_rows, pa.string())
             columns = [batch.column(0), batch.column(1), batch.column(2), names, tokens]

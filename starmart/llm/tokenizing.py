@@ -20,7 +20,7 @@ import numpy as np
 from starmart.llm import textarrays as ta
 
 # Words kept with their ids in one worker process; about 50 bytes each.
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 1_000_000
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Code points below this limit have had the same letters, numbers and cases in all Unicode versions in use.
 _SETTLED = 0x0530

@@ -85,10 +85,9 @@ def fit_pu(toxic: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 600,
 
 def _text_words(texts: list[str | None]) -> Iterator[np.ndarray]:
     """The distinct words of each text, as hashes."""
-    for a, b in ta.slices(texts):
-        found = ta.words(texts[a:b])
-        for i in range(b - a):
-            yield np.unique(found.hashes[found.first[i] : found.first[i + 1]])
+    found = ta.words(texts)
+    for a, b in zip(found.first[:-1], found.first[1:], strict=True):
+        yield np.unique(found.hashes[a:b])
 
 
 def train(labelled: DataFrame, fit_rows: int = FIT_ROWS, features: int = FEATURES) -> ToxicityModel | None:
@@ -100,8 +99,8 @@ def train(labelled: DataFrame, fit_rows: int = FIT_ROWS, features: int = FEATURE
     """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held = [x.tobytes() for x in _text_words(batch.column(1).to_pylist())]
+        for batch, texts in ta.batch_slices(batches, 1):
+            held = [x.tobytes() for x in _text_words(texts)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(held, pa.binary())], names=["toxic", "words"])
 
     known = labelled.where(F.col("toxic").isNotNull())
@@ -126,17 +125,16 @@ def score(docs: DataFrame, model: ToxicityModel | None, threshold: float = THRES
     """
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
+        for batch, texts in ta.batch_slices(batches, 1):
             scores = np.zeros(len(texts))
-            for a, b in ta.slices(texts) if model else ():
-                found = ta.words(texts[a:b])
+            if model:
+                found = ta.words(texts)
                 at = np.minimum(np.searchsorted(model.words, found.hashes), len(model.words) - 1)
                 hit = np.flatnonzero(model.words[at] == found.hashes)
                 text = np.searchsorted(found.first, hit, "right") - 1
                 pairs = np.unique(text * len(model.words) + at[hit])
-                total = np.bincount(pairs // len(model.words), model.weights[pairs % len(model.words)], b - a)
-                scores[a:b] = _sigmoid(total + model.bias)
+                total = np.bincount(pairs // len(model.words), model.weights[pairs % len(model.words)], len(texts))
+                scores = _sigmoid(total + model.bias)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(scores, pa.float64()), pa.array(scores >= threshold).cast(pa.int32())],
                 names=["doc_id", "score", "predicted"],
