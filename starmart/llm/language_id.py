@@ -22,7 +22,7 @@ from starmart.llm.folds import fitting_sample
 
 UNKNOWN = "und"
 DIMENSIONS = 4096
-FIT_ROWS = 4000
+FIT_ROWS = 2000
 CENTROIDS = 4
 # Texts whose nearest centroid has a smaller cosine are rejected.
 LEAST_COSINE = 0.04
@@ -68,7 +68,7 @@ def fit_centroids(counts: np.ndarray, langs: Sequence[str], per_language: int =
     """Centroids from the n-gram counts of labelled texts, by k-means on the sphere within each language."""
     rng = np.random.default_rng(seed)
     rarity = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
-    vectors = _unit(np.log1p(counts) * rarity)
+    vectors = _unit(np.log1p(counts.astype(np.float32)) * rarity)
     languages = tuple(sorted(set(langs)))
     labels = np.array(langs)
     centroids, owner = [], []
@@ -88,7 +88,7 @@ def train(docs: DataFrame, fit_rows: int = FIT_ROWS, per_language: int = CENTROI
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in ta.batch_slices(batches, 1):
-            vectors = pa.array([row.tobytes() for row in ngram_counts(texts)], pa.binary())
+            vectors = pa.array([row.tobytes() for row in np.minimum(ngram_counts(texts), 65535).astype(np.uint16)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), vectors], names=["lang", "counts"])
 
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
@@ -96,7 +96,7 @@ def train(docs: DataFrame, fit_rows: int = FIT_ROWS, per_language: int = CENTROI
     table = sample.mapInArrow(gather, "lang string, counts binary").toArrow().sort_by([("lang", "ascending"), ("counts", "ascending")])
     if not table.num_rows:
         return None
-    counts = np.stack([np.frombuffer(x, np.float32) for x in table.column("counts").to_pylist()])
+    counts = np.stack([np.frombuffer(x.as_py(), np.uint16) for x in table.column("counts")])
     langs = np.array(table.column("lang").to_pylist())
     lettered = counts.any(axis=1)
     return fit_centroids(counts[lettered], langs[lettered].tolist(), per_language) if lettered.any() else None

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import textarrays as ta
 from starmart.llm import tokenizing
-from starmart.operators import running_total
+from starmart.operators import broadcast_if_small, running_total
 from starmart.session import staged
 
 CAPACITY = 4096
@@ -179,18 +179,21 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Pieces lie in their sequence without gaps from offset 0. All other columns
     are kept; equal rows are packed one by one. An empty table stays empty.
     """
-    rows = staged(pieces.withColumn("_part", F.spark_partition_id()), "pieces")
+    numbered = pieces.withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
+    rows = staged(numbered, "pieces")
     counts = {r["length"]: r["count"] for r in rows.groupBy("length").count().collect()}  # at most `capacity` rows
     plan = rows.sparkSession.createDataFrame(
         [tuple(map(int, p)) for p in plan_sequences(counts, capacity)],
         "_length bigint, _first bigint, _last bigint, _each bigint, _sequence bigint, _place bigint",
     )
-    ranked = running_total(rows, ["length"], "_part", ["start"], "_rank")
+    # Only lengths are ranked; ids and other columns join their places once.
+    ranked = running_total(rows.select("_row", "_part", "length"), ["length"], "_part", ["_row"], "_rank")
     fits = (F.col("length") == F.col("_length")) & (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_last"))
     placed = ranked.join(F.broadcast(plan), fits)
     nth = F.col("_rank") - F.col("_first")
-    return (
-        placed.withColumn("sequence_id", F.col("_sequence") + F.floor(nth / F.col("_each")))
-        .withColumn("offset", F.col("_place") + nth % F.col("_each") * F.col("length"))
-        .drop("_part", "_rank", *plan.columns)
+    places = placed.select(
+        "_row",
+        (F.col("_sequence") + F.floor(nth / F.col("_each"))).alias("sequence_id"),
+        (F.col("_place") + nth % F.col("_each") * F.col("length")).alias("offset"),
     )
+    return rows.join(broadcast_if_small(staged(places, "places")), "_row").drop("_row", "_part")

@@ -142,5 +142,5 @@ def resample(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: i
     taken = words_taken(*mix_documents(docs, weights, max_repeats, seed=seed))
     uses = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
     uses = taken.groupBy(F.col("doc_id").alias("_id")).agg(F.max(uses).alias("_uses")).where("_uses > 0")
-    used = docs.join(staged(uses, "uses"), F.col("doc_id").eqNullSafe(F.col("_id")))
+    used = docs.join(broadcast_if_small(staged(uses, "uses")), F.col("doc_id").eqNullSafe(F.col("_id")))
     return used.withColumn("_use", F.explode(F.sequence(F.lit(1), "_uses"))).select(*docs.columns)
