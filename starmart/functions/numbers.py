@@ -23,13 +23,14 @@ def parse_int(text: Column | str, type_: str = "bigint") -> Column:
     return F.regexp_extract(_col(text), _LEADING_INT, 1).try_cast(type_)
 
 
-def parse_decimal(text: Column | str, scale: int = 2) -> Column:
+def parse_decimal(text: Column | str, scale: int = 2, type_: str | None = None) -> Column:
     """Leading decimal number of a text, rounded half-up to `scale` places.
 
-    '2,50' gives 2.00 because the comma ends the number; null when there is none.
+    '2,50' gives 2.00 because the comma ends the number; null when there is none
+    or it does not fit `type_`, by default decimal(18, scale).
     """
     exact = F.regexp_extract(_col(text), _LEADING_DECIMAL, 1).try_cast("decimal(38,10)")
-    return F.round(exact, scale).cast(f"decimal(18,{scale})")
+    return F.round(exact, scale).try_cast(type_ or f"decimal(18,{scale})")
 
 
 def round_money(value: Column | str) -> Column:

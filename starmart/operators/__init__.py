@@ -6,13 +6,9 @@ operations.
 """
 
 from starmart.operators.keys import (
-    adaptive_numeric_bucket,
-    adaptive_prefix_bucket,
     assign_consecutive_ids,
     broadcast_if_small,
     expand_copies,
-    numeric_bucket,
-    prefix_bucket,
     resolve_key,
     running_total,
     unresolved_keys,
@@ -28,8 +24,6 @@ from starmart.operators.sets import append_new, union_distinct, union_sources
 
 __all__ = [
     "ColumnRules",
-    "adaptive_numeric_bucket",
-    "adaptive_prefix_bucket",
     "append_new",
     "assign_consecutive_ids",
     "broadcast_if_small",
@@ -38,8 +32,6 @@ __all__ = [
     "check_unique",
     "expand_copies",
     "first_by_precedence",
-    "numeric_bucket",
-    "prefix_bucket",
     "resolve_key",
     "running_total",
     "union_distinct",

@@ -2,79 +2,22 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import staged
+
 # Largest dimension projection (natural key -> id) that is broadcast to a join.
 BROADCAST_MAX_ROWS = 2_000_000
-# Most buckets assign_consecutive_ids accepts; the bucket offsets pass through the
-# driver and are broadcast, so their number must stay small.
-MAX_BUCKETS = 100_000
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def numeric_bucket(key: Column | str, bits: int = 20) -> Column:
-    """An order-preserving coarse bucket of an integer key: floor(key / 2**bits), exact."""
-    return F.shiftright(_col(key).cast("bigint"), bits)
-
-
-def prefix_bucket(key: Column | str, length: int = 2) -> Column:
-    """An order-preserving coarse bucket of a text key: its first characters."""
-    return F.substring(_col(key), 1, length)
-
-
-ROWS_PER_BUCKET = 1 << 20
-MAX_PREFIX = 8
-
-
-def _wanted_buckets(rows: int, rows_per_bucket: int) -> int:
-    return max(1, min(MAX_BUCKETS // 4, -(-rows // rows_per_bucket)))
-
-
-def adaptive_numeric_bucket(df: DataFrame, key: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
-    """numeric_bucket with its width chosen from the data: about `rows_per_bucket` rows per bucket.
-
-    One aggregation (count, min, max) sizes the buckets, so dense and sparse
-    keys both give bounded bucket counts and bounded bucket sizes.
-    """
-    rows, lo, hi = df.agg(F.count(key), F.min(key), F.max(key)).first()
-    if not rows:
-        return numeric_bucket(key, 0)
-    span = int(hi) - int(lo) + 1
-    wanted = _wanted_buckets(rows, rows_per_bucket)
-    bits = max(0, math.ceil(math.log2(max(1.0, span / wanted))))
-    return numeric_bucket(key, bits)
-
-
-def adaptive_prefix_bucket(df: DataFrame, key: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
-    """prefix_bucket with its length chosen from the data: the shortest prefix giving enough buckets.
-
-    One aggregation estimates the distinct prefixes of every length up to
-    MAX_PREFIX; the longest length that stays within the bucket limit is the
-    fallback when no length gives enough buckets.
-    """
-    k = F.col(key)
-    stats = df.agg(
-        F.count(k).alias("rows"),
-        *[F.approx_count_distinct(F.substring(k, 1, n)).alias(f"p{n}") for n in range(1, MAX_PREFIX + 1)],
-    ).first()
-    if not stats["rows"]:
-        return prefix_bucket(key, 1)
-    wanted = _wanted_buckets(stats["rows"], rows_per_bucket)
-    fitting = [n for n in range(1, MAX_PREFIX + 1) if stats[f"p{n}"] <= MAX_BUCKETS // 2]
-    if not fitting:
-        return prefix_bucket(key, 1)
-    enough = [n for n in fitting if stats[f"p{n}"] >= wanted]
-    return prefix_bucket(key, enough[0] if enough else fitting[-1])
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after counting the rows; larger sides are left to the planner.
 
@@ -83,54 +26,49 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def in_ranges(df: DataFrame, order_by: Sequence[Column | str], part_col: str = "_part") -> DataFrame:
+    """Stage `df` in partitions that follow one another in `order_by` order, numbered by `part_col`.
+
+    Spark draws the limits from a sample of the full ordering, so outlying keys
+    or long common prefixes leave the partitions even. The rows are written
+    before anyone counts them, as another run could draw other limits.
+    """
+    ranged = df.repartitionByRange(*[_col(c) for c in order_by]).withColumn(part_col, F.spark_partition_id())
+    return staged(ranged, "ranges")
+
+
 def assign_consecutive_ids(
     df: DataFrame,
     order_by: Sequence[Column | str],
     id_col: str = "id",
     *,
-    bucket: Column | None = None,
     start: int = 1,
     id_type: str = "bigint",
     weight: str | None = None,
 ) -> DataFrame:
-    """Number rows start, start + 1, ... without gaps in `order_by` order.
-
-    A global row_number would run in one task. Instead rows are split into
-    buckets by `bucket`, an order-preserving coarse function of the ordering
-    (numeric_bucket, prefix_bucket, or a struct of such), each bucket is
-    numbered by its own window, and running bucket offsets are added. The
-    offsets table has one row per bucket; one small job computes it, its size
-    is checked against MAX_BUCKETS, and it is broadcast. `order_by` must be a total order for the numbering to
-    be repeatable. The bucket must never decrease along `order_by`; a struct
-    bucket may refine a later key only under an exact leading key, as in
-    struct(store_id, numeric_bucket(nif)).
+    """Number rows start, start + 1, ... without gaps in `order_by` order, nulls first.
+
+    A global row_number would run in one task. Instead rows are staged in
+    range partitions, each is numbered by its own window, and the number of
+    rows before it is added. Those offsets, one for each partition, pass
+    through Spark's driver. `order_by` must be a total order for the numbering
+    to be repeatable.
 
     With `weight`, each row stands for that many identical rows and takes the
     first id of a range of that length; expand_copies then makes the copies.
     Identical rows collapsed this way never crowd one window task.
     """
-    order = [_col(c) for c in order_by]
-    b = bucket if bucket is not None else F.lit(0)
-    tagged = df.withColumn("_bucket", b)
+    ranges = in_ranges(df, order_by)
     size = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
-    counts = tagged.groupBy("_bucket").agg(F.sum(size).alias("_rows"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    rows = offsets.limit(MAX_BUCKETS + 1).collect()
-    if len(rows) > MAX_BUCKETS:
-        raise ValueError("too many buckets for consecutive ids; use a coarser bucket")
-    small = df.sparkSession.createDataFrame(rows, offsets.schema)
-    in_bucket = Window.partitionBy("_bucket").orderBy(*order)
-    if weight:
-        earlier = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
-        ranked = tagged.withColumn("_rn", F.coalesce(F.sum(size).over(earlier), F.lit(0)) + 1)
-    else:
-        ranked = tagged.withColumn("_rn", F.row_number().over(in_bucket))
-    small = small.withColumnRenamed("_bucket", "_b")
-    # Null-safe: rows whose bucket is null form a bucket of their own.
-    numbered = ranked.join(F.broadcast(small), ranked["_bucket"].eqNullSafe(small["_b"]), "inner")
-    new_id = (F.lit(start - 1) + F.col("_offset") + F.col("_rn")).cast(id_type)
-    return numbered.withColumn(id_col, new_id).drop("_bucket", "_b", "_rn", "_offset")
+    offsets, total = [], start
+    for part, rows in sorted(map(tuple, ranges.groupBy("_part").agg(F.sum(size)).collect())):
+        offsets.append((part, total))
+        total += rows
+    small = df.sparkSession.createDataFrame(offsets, "_part int, _offset bigint")
+    earlier = Window.partitionBy("_part").orderBy(*[_col(c) for c in order_by])
+    before = F.sum(size).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    ranked = ranges.withColumn("_before", F.coalesce(before, F.lit(0))).join(F.broadcast(small), "_part")
+    return ranked.withColumn(id_col, (F.col("_offset") + F.col("_before")).cast(id_type)).drop("_part", "_before", "_offset")
 
 
 def running_total(

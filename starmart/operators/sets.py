@@ -30,7 +30,6 @@ def append_new(
     *,
     id_col: str = "id",
     id_order: Sequence[Column | str] | None = None,
-    id_bucket: Column | None = None,
     id_type: str = "int",
 ) -> DataFrame:
     """Append incoming rows whose key the existing table lacks; existing rows win.
@@ -40,10 +39,12 @@ def append_new(
     the whole table; appending the same rows twice adds nothing.
     """
     keys = list(keys)
-    fresh = incoming.join(existing.select(*keys), on=keys, how="left_anti")
+    held = existing.select(*[F.col(k).alias(f"_held_{k}") for k in keys])
+    same = [incoming[k].eqNullSafe(held[f"_held_{k}"]) for k in keys]  # a null key is a key like any other
+    fresh = incoming.join(held, on=same, how="left_anti")
     fresh = first_by_precedence(fresh, keys, order_by)
     top = existing.agg(F.max(id_col)).first()[0] or 0
     numbered = assign_consecutive_ids(
-        fresh, id_order or order_by, id_col, bucket=id_bucket, start=int(top) + 1, id_type=id_type
+        fresh, id_order or order_by, id_col, start=int(top) + 1, id_type=id_type
     )
     return existing.unionByName(numbered.select(*existing.columns))

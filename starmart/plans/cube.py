@@ -101,7 +101,7 @@ def filter_members(mart: Mart, members: Sequence[tuple[str, object]], sales: Dat
         elif dim in MEMBER_DIMENSIONS:
             d = MEMBER_DIMENSIONS[dim]
             ids = tables[d.table].where(F.col(d.label) == F.lit(value)).select(F.col("id").alias(d.fk))
-            out = out.join(ids, d.fk, "left_semi")
+            out = out.join(broadcast_if_small(ids), d.fk, "left_semi")  # few ids: the fact stays where it is
         else:
             raise ValueError(f"unknown dimension {dim!r}")
     return out

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from starmart import config
 from starmart.functions import parse_iso_date, parse_sale_date, tag_email
 from starmart.operators import (
-    adaptive_numeric_bucket,
-    adaptive_prefix_bucket,
     assign_consecutive_ids,
     first_by_precedence,
     resolve_key,
@@ -50,7 +48,7 @@ def sale_days(src: Sources, *, strict: bool = True) -> DataFrame:
 
 def number_days(days: DataFrame) -> DataFrame:
     """Number distinct days 1, 2, 3 ... in calendar order and add their parts."""
-    numbered = assign_consecutive_ids(days, ["date"], "id", bucket=F.year("date"), id_type="int")
+    numbered = assign_consecutive_ids(days, ["date"], "id", id_type="int")
     return numbered.select(
         "id",
         "date",
@@ -125,7 +123,6 @@ def number_customers(members: DataFrame) -> DataFrame:
         members,
         ["store_id", "nif"],
         "id",
-        bucket=F.struct("store_id", adaptive_numeric_bucket(members, "nif")),
         id_type="int",
     )
     return numbered.select("id", "nif", "name", "email", "phone", "registered_at", "store_id")
@@ -195,7 +192,6 @@ def dim_customer_address(src: Sources, customers: DataFrame) -> DataFrame:
         rows,
         ["customer_id", "created_at", "_src", "_rid", "address", "city", "postal_code"],
         "id",
-        bucket=adaptive_numeric_bucket(rows, "customer_id"),
         id_type="int",
     )
     return numbered.select("id", "address", "city", "postal_code", "created_at", "customer_id")
@@ -222,7 +218,6 @@ def number_products(winners: DataFrame) -> DataFrame:
         winners,
         ["store_id", "sku"],
         "id",
-        bucket=F.struct("store_id", adaptive_prefix_bucket(winners, "sku")),
         id_type="int",
     )
     return numbered.select("id", "sku", "name", "description", "price", "material", "store_id")
@@ -258,5 +253,4 @@ def append_products(existing: DataFrame, incoming: DataFrame) -> DataFrame:
         ["sku"],
         ["store_id", "_ord_num", "_ord_txt", "_ord_pos"],
         id_order=["store_id", "sku"],
-        id_bucket=F.struct("store_id", adaptive_prefix_bucket(incoming, "sku")),
     )

@@ -14,8 +14,6 @@ from starmart import config
 from starmart.functions import iso_key, parse_decimal, parse_int, parse_iso_date, parse_sale_date, round_money
 from starmart.functions.numbers import MONEY
 from starmart.operators import (
-    adaptive_numeric_bucket,
-    adaptive_prefix_bucket,
     assign_consecutive_ids,
     expand_copies,
     resolve_key,
@@ -163,19 +161,18 @@ def numbered_documents(
     orders = src.shop_orders
     n_orders = orders.count()
     numbered_orders = assign_consecutive_ids(
-        orders, ["id"], "document_num", bucket=adaptive_numeric_bucket(orders, "id"), start=first
+        orders, ["id"], "document_num", start=first
     )
     docs = src.order_docs
     n_docs = docs.count()
     numbered_docs = assign_consecutive_ids(
-        docs, ["_id"], "document_num", bucket=adaptive_prefix_bucket(docs, "_id"), start=first + n_orders
+        docs, ["_id"], "document_num", start=first + n_orders
     )
     till_docs = till_docs if till_docs is not None else receipt_documents(src.receipt_export)
     numbered_till = assign_consecutive_ids(
         till_docs,
         ["first_sale_id", "sale_date", "nif"],
         "document_num",
-        bucket=adaptive_numeric_bucket(till_docs, "first_sale_id"),
         start=first + n_orders + n_docs,
     )
     return numbered_orders, numbered_docs, numbered_till
@@ -265,14 +262,9 @@ FACT_KEY_CHECKS = {
 
 def number_fact_lines(resolved: DataFrame, start: int = 1) -> DataFrame:
     """Fact ids start, start + 1, ... by store, then source order; the mart's sales columns."""
-    bucket = F.struct(
-        "store_id",
-        adaptive_numeric_bucket(resolved, "_ord_num"),
-        adaptive_prefix_bucket(resolved, "_ord_txt"),
-    )
     # Source order, then the line's own fields so that distinct rows never tie.
     order = ["store_id", "_ord_num", "_ord_txt", "_ord_pos", "sale_date", "nif", "sku", "quantity", "unit_price"]
-    numbered = assign_consecutive_ids(resolved, order, "id", bucket=bucket, start=start, weight="_copies")
+    numbered = assign_consecutive_ids(resolved, order, "id", start=start, weight="_copies")
     most = resolved.agg(F.max("_copies")).first()[0]
     return expand_copies(numbered, "_copies", "id", max_weight=most).select(
         "id",

@@ -242,8 +242,7 @@ def build_mart(
     run = f"{location.rstrip('/')}/runs/{run_id}"
     stage = f"{run}/_stage"
 
-    # Each numbering reads its input three times (bucket sizing, bucket
-    # offsets, numbering), so inputs are staged once and read back.
+    # Several steps read each of these tables, so they are staged once and read back.
     def staged(df: DataFrame, name: str) -> DataFrame:
         _write(df, f"{stage}/{name}")
         return spark.read.parquet(f"{stage}/{name}")

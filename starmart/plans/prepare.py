@@ -14,16 +14,16 @@ from starmart.functions import full_name, parse_decimal, round_money
 from starmart.operators import (
     assign_consecutive_ids,
     broadcast_if_small,
-    adaptive_prefix_bucket,
     first_by_precedence,
     union_distinct,
 )
+from starmart.session import staged
 
 
 def rescale_text_price(text: Column | str, divisor: int = 10) -> Column:
     """Leading decimal number of a price text divided by `divisor`, half-up to cents, as text."""
-    exact = parse_decimal(text, 10)
-    return F.round(exact / F.lit(divisor), 2).cast("decimal(18,2)").cast("string")
+    exact = parse_decimal(text, 10, "decimal(38,10)")
+    return F.round(exact / F.lit(divisor), 2).try_cast("decimal(18,2)").cast("string")
 
 
 def rescale_prices(receipt: DataFrame, divisor: int = 10) -> DataFrame:
@@ -59,9 +59,8 @@ def assign_keys_from_pool(
     it is broadcast only when its counted size allows.
     """
     members = pool.select(F.col(value_col).alias("_member"))
-    numbered = assign_consecutive_ids(
-        members, ["_member"], "_idx", bucket=adaptive_prefix_bucket(members, "_member"), start=0
-    )
+    # Written once: it is counted, sized and joined.
+    numbered = staged(assign_consecutive_ids(members, ["_member"], "_idx", start=0), "key-pool")
     size = numbered.count()
     if size == 0:
         raise ValueError("empty key pool")

@@ -61,6 +61,8 @@ def export_csv(
 ) -> None:
     """Write UTF-8 CSV with a header row; fields with commas, quotes or line breaks are quoted.
 
+    Spaces around a value are kept.
+
     `header` renames the columns in order. `single_file=True` writes one part
     file and is meant for small, bounded results such as a pivot.
     """
@@ -74,6 +76,8 @@ def export_csv(
         .option("header", True)
         .option("escape", '"')
         .option("quoteAll", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .csv(path)
     )

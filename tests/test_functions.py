@@ -108,3 +108,17 @@ def test_or_default_keeps_empty_string(spark):
 
 def test_email_key_is_unicode_lower_only(spark):
     assert one(spark, X.email_key, " ÁNA@X.PT") == " ána@x.pt"
+
+
+def test_prices_of_any_length_give_a_value_or_null(spark):
+    from starmart.functions import parse_decimal
+    from starmart.plans.prepare import rescale_text_price
+
+    df = spark.createDataFrame([("123456789.50",), ("9" * 20,), ("9" * 60,), ("2,50",)], "t string")
+    got = df.select(parse_decimal("t").cast("string"), rescale_text_price("t")).collect()
+    assert [tuple(r) for r in got] == [
+        ("123456789.50", "12345678.95"),
+        (None, None),
+        (None, None),
+        ("2.00", "0.20"),
+    ]

@@ -12,9 +12,8 @@ from starmart.operators import (
     check_references,
     check_unique,
     first_by_precedence,
-    numeric_bucket,
-    prefix_bucket,
 )
+from starmart.operators.keys import in_ranges
 from starmart.operators.sets import append_new
 
 
@@ -28,16 +27,10 @@ def _rows(n, seed=1):
     return out
 
 
-@pytest.mark.parametrize("kind", ["coarse", "refined", "single"])
-def test_consecutive_ids_match_a_global_ranking(spark, kind):
+def test_consecutive_ids_match_a_global_ranking(spark):
     rows = _rows(500)
     df = spark.createDataFrame(rows, "i int, k bigint, t string").repartition(7)
-    bucket = {
-        "coarse": numeric_bucket("k", 4),
-        "refined": F.struct(F.col("k"), prefix_bucket("t", 1)),
-        "single": None,
-    }[kind]
-    got = assign_consecutive_ids(df, ["k", "t", "i"], "id", bucket=bucket, start=10)
+    got = assign_consecutive_ids(df, ["k", "t", "i"], "id", start=10)
     ids = {r["i"]: r["id"] for r in got.collect()}
 
     def order(r):
@@ -48,9 +41,9 @@ def test_consecutive_ids_match_a_global_ranking(spark, kind):
     assert ids == expected
 
 
-def test_consecutive_ids_keep_rows_with_a_null_bucket(spark):
+def test_consecutive_ids_keep_rows_with_a_null_key(spark):
     df = spark.createDataFrame([(1, None), (2, 5), (3, None)], "i int, k bigint")
-    got = assign_consecutive_ids(df, ["k", "i"], "id", bucket=numeric_bucket("k", 2))
+    got = assign_consecutive_ids(df, ["k", "i"], "id")
     assert sorted((r["i"], r["id"]) for r in got.collect()) == [(1, 1), (2, 3), (3, 2)]
 
 
@@ -122,7 +115,7 @@ def test_weighted_ids_and_copies_match_plain_numbering(spark, chunk):
     rows = [(k, t) for k, t, n in [(1, "a", 1), (2, "b", 5), (3, "c", 1), (7, "d", 3)] for _ in range(n)]
     plain = assign_consecutive_ids(spark.createDataFrame(rows, "k int, t string"), ["k", "t"], "id", start=5)
     grouped = spark.createDataFrame(rows, "k int, t string").groupBy("k", "t").agg(F.count(F.lit(1)).alias("n"))
-    weighted = assign_consecutive_ids(grouped, ["k", "t"], "id", bucket=numeric_bucket("k", 1), start=5, weight="n")
+    weighted = assign_consecutive_ids(grouped, ["k", "t"], "id", start=5, weight="n")
     expanded = expand_copies(weighted, "n", "id", chunk=chunk)
     assert sorted(map(tuple, expanded.select("k", "t", "id").collect())) == sorted(
         map(tuple, plain.select("k", "t", "id").collect())
@@ -154,3 +147,24 @@ def test_integrity_problems_report_a_broken_mart(spark, data_dir):
     )
     checks = {r["check"] for r in integrity_problems(broken).collect()}
     assert {"unique_key", "reference"} <= checks
+
+
+@pytest.mark.parametrize("key", ["if(id = 5, 1L << 50, id)", "concat('PT-STORE-', lpad(string(id), 9, '0'))"])
+def test_ranges_stay_even(spark, key):
+    """Neither one outlying key nor a long common prefix may crowd a partition."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = in_ranges(spark.range(20_000).selectExpr(f"{key} as k"), ["k"]).groupBy("_part").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(parts) == 8
+    assert max(r["count"] for r in parts) < 2 * 20_000 / 8
+
+
+def test_a_null_key_is_appended_once(spark):
+    held = spark.createDataFrame([(1, "a")], "id int, sku string")
+    new = spark.createDataFrame([(None,), ("b",), ("a",)], "sku string")
+    once = append_new(held, new, ["sku"], ["sku"])
+    twice = append_new(once, new, ["sku"], ["sku"])
+    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+    assert once.count() == 3

@@ -55,3 +55,11 @@ def test_documents_json_lines_round_trip(spark, data_dir, scratch):
     write_documents(docs, f"{scratch}/docs")
     back = read_order_documents(spark, f"{scratch}/docs")
     assert back.exceptAll(docs).count() == 0 and docs.exceptAll(back).count() == 0
+
+
+def test_exported_csv_keeps_spaces_around_values(spark, scratch):
+    from starmart.sources import export_csv
+
+    rows = [(" a ", "x"), ("b ", " y")]
+    export_csv(spark.createDataFrame(rows, "p string, q string"), f"{scratch}/spaces")
+    assert sorted(map(tuple, spark.read.option("header", True).csv(f"{scratch}/spaces").collect())) == sorted(rows)
