@@ -45,6 +45,29 @@ def neighbour_pairs(members: DataFrame, reach: int = 2) -> DataFrame:
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
+def members_of_mixed_keys(members: DataFrame, groups: DataFrame, above: int = 1) -> DataFrame:
+    """Rows (key, id, component) of the keys that have more than `above` members, not all of one group.
+
+    Members are rows (key, id), groups rows (id, component); an id without a
+    component is a group of its own.
+    """
+    known = members.select("key", "id").join(groups.select("id", "component"), "id", "left")
+    known = known.withColumn("component", F.coalesce("component", "id"))
+    ends = known.groupBy("key").agg(
+        F.min("component").alias("_low"), F.max("component").alias("_high"), F.count(F.lit(1)).alias("_members")
+    )
+    mixed = ends.where((F.col("_low") < F.col("_high")) & (F.col("_members") > above)).select("key")
+    return known.join(mixed, "key", "left_semi")
+
+
+def pairs_between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose ends are not in one group, from rows (id, component)."""
+    for end in ("a", "b"):
+        own = groups.select(F.col("id").alias(end), F.col("component").alias(f"_{end}"))
+        pairs = pairs.join(own, end, "left").withColumn(f"_{end}", F.coalesce(f"_{end}", end))
+    return pairs.where("_a <> _b").select("a", "b")
+
+
 def _smallest(edges: DataFrame, rows: int) -> DataFrame:
     """The smallest neighbour of every node `u`, ready to be joined to edges with hot nodes."""
     least = edges.groupBy("u").agg(F.min("v").alias("least"))

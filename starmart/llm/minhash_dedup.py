@@ -6,7 +6,10 @@ darts are thrown at each element's weight: they arrive in an order that depends
 on the element alone, only the earliest ones are looked at, and each of the
 signature's coordinates keeps its earliest dart. Two sets agree in a coordinate
 with a probability equal to their weighted Jaccard similarity. Documents that
-agree in a whole band of coordinates are compared run by run.
+agree in a whole band of coordinates are compared run by run with their
+neighbours in the band. A crowded band may keep similar documents apart; those
+still in different groups are then paired by their rarest runs, of which two
+similar documents must share one.
 """
 
 from __future__ import annotations
@@ -17,11 +20,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm import textarrays as ta
-from starmart.llm.linking import connected_components, neighbour_pairs
+from starmart.llm.linking import connected_components, members_of_mixed_keys, neighbour_pairs, pairs_between_groups
 from starmart.operators import broadcast_if_small
 from starmart.session import staged
 
@@ -32,6 +35,10 @@ BANDS = 20
 ROWS = 6
 # Bands whose pairs are compared first; the rest only serve pairs that these leave in different groups.
 FIRST_BANDS = 5
+# Members of a band that follow each document in its order and are compared with it.
+REACH = 2
+# The same for documents that share a rare run and that crowded bands left in different groups.
+RARE_REACH = 4
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -157,6 +164,33 @@ def weighted_jaccard(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> float:
     return shared / (float(v.sum()) + float(w.sum()) - shared)
 
 
+def rarest_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """Rows (key, id): as many of each set's rarest shingles as any set at least `similarity` like it must meet.
+
+    Shingles stand in one order for all sets, rare ones first. If the sets'
+    first common shingle came after more than 1 - `similarity` of a set's
+    weight, too little weight would be left to share; so it comes before that
+    in both sets. Shingles of a single set are counted but not returned.
+    """
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, hashes, weights in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+                keys = np.frombuffer(hashes, np.uint32).astype(np.int64)
+                columns = [np.full(len(keys), i), keys, np.frombuffer(weights, np.float32).astype(np.float64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "key", "weight"])
+
+    rows = sets.select("id", "hashes", "weights").mapInArrow(unpack, "id bigint, key bigint, weight double")
+    rows = staged(rows, "crowded-shingles")
+    shared = rows.groupBy("key").agg(F.count(F.lit(1)).alias("_sets")).where("_sets > 1")
+    ranked = rows.join(broadcast_if_small(staged(shared, "shared-shingles")), "key", "left")
+    own = Window.partitionBy("id")
+    before = F.sum("weight").over(own.orderBy(F.coalesce("_sets", F.lit(1)), "key")) - F.col("weight")
+    ranked = ranked.select("key", "id", "_sets", before.alias("_before"), F.sum("weight").over(own).alias("_total"))
+    slack = 1 - similarity + 1e-6
+    return ranked.where(F.col("_sets").isNotNull() & (F.col("_before") <= slack * F.col("_total"))).select("key", "id")
+
+
 def _similar_pairs(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) whose texts are at least `least` similar."""
 
@@ -191,10 +225,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     copies = broadcast_if_small(staged(copies.where("n_copies > 1"), "copies"))
     known = sketches.join(copies, "digest", "left").withColumn("text_id", F.coalesce("text_id", "doc_id"))
 
-    originals = known.where("doc_id = text_id").select("doc_id", F.posexplode("bands").alias("band", "key"))
-    early = F.col("band") < FIRST_BANDS
-    first = staged(neighbour_pairs(originals.where(early).select("key", F.col("doc_id").alias("id")), reach=1), "pairs")
-    rest = staged(neighbour_pairs(originals.select("key", F.col("doc_id").alias("id")), reach=2), "pairs")
+    originals = known.where("doc_id = text_id")
+    members = originals.select(F.col("doc_id").alias("id"), F.posexplode("bands").alias("band", "key"))
+    first = staged(neighbour_pairs(members.where(F.col("band") < FIRST_BANDS), reach=1), "pairs")
+    rest = staged(neighbour_pairs(members, REACH), "pairs")
     ends = rest.unionByName(first).select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     ends = broadcast_if_small(staged(ends, "pair-ends"))
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(ends, "doc_id", "left_semi")
@@ -202,14 +236,17 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     links = staged(_similar_pairs(first, sets, similarity), "similar")
     groups = broadcast_if_small(staged(connected_components(links), "groups"))
-    apart = rest
-    for end in ("a", "b"):
-        own = groups.select(F.col("id").alias(end), F.col("component").alias(f"_{end}"))
-        apart = apart.join(own, end, "left").withColumn(f"_{end}", F.coalesce(f"_{end}", end))
-    more = _similar_pairs(apart.where("_a <> _b").select("a", "b"), sets, similarity)
-    same_text = known.where("doc_id <> text_id").select(F.col("text_id").alias("a"), F.col("doc_id").alias("b"))
+    more = _similar_pairs(pairs_between_groups(rest, groups), sets, similarity)
     grouped = groups.select(F.col("component").alias("a"), F.col("id").alias("b"))
-    found = connected_components(grouped.unionByName(more).unionByName(same_text))
+    settled = broadcast_if_small(staged(connected_components(grouped.unionByName(more)), "groups"))
+    crowded = members_of_mixed_keys(members, settled, above=REACH + 1).select("id").distinct()
+    rarest = rarest_shingles(sets.join(crowded, "id", "left_semi"), similarity)
+    close = neighbour_pairs(members_of_mixed_keys(rarest, settled), RARE_REACH)
+    apart = staged(pairs_between_groups(close, settled), "pairs")
+    last = _similar_pairs(apart, sets, similarity)
+    same_text = known.where("doc_id <> text_id").select(F.col("text_id").alias("a"), F.col("doc_id").alias("b"))
+    grouped = settled.select(F.col("component").alias("a"), F.col("id").alias("b"))
+    found = connected_components(grouped.unionByName(last).unionByName(same_text))
 
     listed = known.groupBy("doc_id").agg(F.max(F.coalesce("n_copies", F.lit(1))).alias("n_copies"))
     joined = listed.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")

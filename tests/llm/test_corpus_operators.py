@@ -176,6 +176,34 @@ def test_keys_of_any_size_give_linear_pairs(spark):
     assert set(_groups(range(2000), pairs).values()) == {0}
 
 
+def test_keys_and_pairs_of_several_groups(spark):
+    members = [(key, i) for key, ids in {1: range(9), 2: range(4), 3: range(5, 20), 4: (4, 5)}.items() for i in ids]
+    component = {i: 0 if i < 5 else 5 for i in range(12)}
+    groups = spark.createDataFrame([(i, c) for i, c in component.items() if i != c], "id bigint, component bigint")
+    mixed = linking.members_of_mixed_keys(spark.createDataFrame(members, "key bigint, id bigint"), groups, above=3)
+    wanted = {(key, i, component.get(i, i)) for key, i in members if key in (1, 3)}
+    assert {(r["key"], r["id"], r["component"]) for r in mixed.collect()} == wanted
+    pairs = list(combinations(range(14), 2))
+    found = linking.pairs_between_groups(spark.createDataFrame(pairs, "a bigint, b bigint"), groups)
+    assert {tuple(r) for r in found.collect()} == {(a, b) for a, b in pairs if component.get(a, a) != component.get(b, b)}
+
+
+def test_similar_sets_share_one_of_their_rarest_shingles(spark):
+    rng = np.random.default_rng(3)
+    sets = []
+    for i in range(60):
+        own = rng.choice(5000, 40, replace=False) + 100 if i % 3 == 0 else rng.permutation(own)[:rng.integers(33, 41)]
+        hashes = np.unique(np.concatenate([np.arange(30), own])).astype(np.uint32)
+        sets.append((i, hashes.tobytes(), rng.uniform(1, 1.2, len(hashes)).astype(np.float32).tobytes()))
+    table = spark.createDataFrame([(i, bytearray(h), bytearray(w)) for i, h, w in sets], "id bigint, hashes binary, weights binary")
+    by_key = defaultdict(set)
+    for key, i in minhash_dedup.rarest_shingles(table, 0.8).collect():
+        by_key[key].add(i)
+    candidates = {pair for ids in by_key.values() for pair in combinations(sorted(ids), 2)}
+    similar = {(a[0], b[0]) for a, b in combinations(sets, 2) if minhash_dedup.weighted_jaccard(a[1:], b[1:]) >= 0.8}
+    assert similar and similar <= candidates and len(candidates) < 100
+
+
 def test_near_duplicates_match_all_pairs(docs, rows, no_docs):
     sets = {}
     for row in rows:
