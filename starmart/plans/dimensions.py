@@ -212,12 +212,13 @@ def product_winners(src: Sources) -> DataFrame:
     return first_by_precedence(cand, ["sku"], ["store_id", "_ord_num", "_ord_txt", "_ord_pos"])
 
 
-def number_products(winners: DataFrame) -> DataFrame:
-    """Product ids 1, 2, 3 ... by (winning store, sku)."""
+def number_products(winners: DataFrame, start: int = 1) -> DataFrame:
+    """Product ids start, start + 1, ... by (winning store, sku)."""
     numbered = assign_consecutive_ids(
         winners,
         ["store_id", "sku"],
         "id",
+        start=start,
         id_type="int",
     )
     return numbered.select("id", "sku", "name", "description", "price", "material", "store_id")

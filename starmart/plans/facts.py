@@ -150,13 +150,17 @@ def till_document_ref(sale_date, nif):
 
 
 def numbered_documents(
-    src: Sources, first: int = config.FIRST_DOCUMENT_NUMBER, till_docs: DataFrame | None = None
+    src: Sources,
+    first: int = config.FIRST_DOCUMENT_NUMBER,
+    till_docs: DataFrame | None = None,
+    known_till: DataFrame | None = None,
 ):
     """Document numbers from one counter: orders by id, then documents by _id, then till documents.
 
     Returns (orders, docs, till_docs): each source's headers with `document_num`.
     The offsets between stores are the preceding stores' document counts.
-    `till_docs` may pass receipt_documents already materialised.
+    `till_docs` may pass receipt_documents already materialised. Till documents
+    in `known_till` (sale_date, nif, document_num) keep the number they have.
     """
     orders = src.shop_orders
     n_orders = orders.count()
@@ -169,12 +173,15 @@ def numbered_documents(
         docs, ["_id"], "document_num", start=first + n_orders
     )
     till_docs = till_docs if till_docs is not None else receipt_documents(src.receipt_export)
+    days = ["sale_date", "nif"]
     numbered_till = assign_consecutive_ids(
-        till_docs,
+        till_docs.join(known_till, days, "left_anti") if known_till is not None else till_docs,
         ["first_sale_id", "sale_date", "nif"],
         "document_num",
         start=first + n_orders + n_docs,
     )
+    if known_till is not None:
+        numbered_till = numbered_till.unionByName(till_docs.join(known_till, days).select(numbered_till.columns))
     return numbered_orders, numbered_docs, numbered_till
 
 
@@ -201,7 +208,10 @@ def number_documents(src: Sources, first: int = config.FIRST_DOCUMENT_NUMBER) ->
 
 
 def fact_lines(
-    src: Sources, first_document: int = config.FIRST_DOCUMENT_NUMBER, till_docs: DataFrame | None = None
+    src: Sources,
+    first_document: int = config.FIRST_DOCUMENT_NUMBER,
+    till_docs: DataFrame | None = None,
+    known_till: DataFrame | None = None,
 ) -> DataFrame:
     """All lines of the three stores with document numbers and source order, keys still natural.
 
@@ -211,7 +221,7 @@ def fact_lines(
     map-side, so however many repeats a sale has they travel as one row
     until number_fact_lines expands them.
     """
-    orders, docs, till_docs = numbered_documents(src, first_document, till_docs)
+    orders, docs, till_docs = numbered_documents(src, first_document, till_docs, known_till)
     rel = relational_sales(orders, src.shop_order_items, src.shop_products, ("document_num",))
     rel = rel.select(
         *LINE_COLUMNS,

@@ -13,7 +13,9 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, fields
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -177,6 +179,11 @@ def _typed(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(name).cast(type_).alias(name) for name, type_ in schemas.MART_COLUMNS[table]])
 
 
+# Tables to which increments add rows.
+GROWING_TABLES = ("d_dates", "d_customers", "d_customer_addresses", "d_products", "sales")
+POINTER = "run string, increments array<string>, batches array<string>, published_at bigint"
+
+
 def _write(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     write_table(df, path, partition_by=partition_by)
 
@@ -192,34 +199,59 @@ def _delete_own_folder(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def read_tables(spark: SparkSession, run: str) -> Mart:
-    """Read the seven tables of a run folder."""
-    return Mart(
-        **{
-            name: spark.read.schema(schemas.mart_ddl(name)).parquet(f"{run}/{name}")
-            for name in schemas.MART_TABLES
-        }
-    )
+def read_tables(spark: SparkSession, run: str, increments: Sequence[str] = ()) -> Mart:
+    """Read the seven tables of a run folder, with the rows that the folders of later increments add."""
+
+    def read(name: str) -> DataFrame:
+        folders = [run, *increments] if name in GROWING_TABLES else [run]
+        parts = [spark.read.schema(schemas.mart_ddl(name)).parquet(f"{folder}/{name}") for folder in folders]
+        return reduce(DataFrame.unionByName, parts)
 
+    return Mart(**{name: read(name) for name in schemas.MART_TABLES})
+
+
+@dataclass(frozen=True)
+class Published:
+    """What readers see: a full load's folder, then one folder and one batch id for each increment since."""
 
-def published_run(spark: SparkSession, location: str) -> str:
-    """Folder of the latest published run below a mart location."""
-    pointers = spark.read.schema("run string, published_at bigint").json(f"{location}/_published/*")
-    latest = pointers.orderBy(F.desc("published_at"), F.desc("run")).first()
+    run: str
+    increments: tuple[str, ...] = ()
+    batches: tuple[str, ...] = ()
+
+
+def published(spark: SparkSession, location: str) -> Published:
+    """The latest published state below a mart location."""
+    pointers = spark.read.schema(POINTER).json(f"{location.rstrip('/')}/_published/*")
+    latest = pointers.orderBy(F.desc("published_at"), F.desc("run"), F.desc(F.size("batches"))).first()
     if latest is None:
         raise LoadError(f"no published mart below {location}")
-    return latest["run"]
+    return Published(latest["run"], tuple(latest["increments"] or ()), tuple(latest["batches"] or ()))
+
+
+def publish(spark: SparkSession, location: str, state: Published) -> None:
+    """Let readers see `state`, by one small file; fails if another increment followed the same state first."""
+    name = f"{state.run.rsplit('/', 1)[-1]}-{len(state.batches)}"
+    row = (state.run, list(state.increments), list(state.batches), int(time.time() * 1000))
+    pointer = spark.createDataFrame([row], POINTER)
+    pointer.coalesce(1).write.mode("errorifexists").json(f"{location.rstrip('/')}/_published/{name}")
+
+
+def new_run_folder(location: str) -> str:
+    """An unused folder for the tables of a load."""
+    return f"{location.rstrip('/')}/runs/{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
 
 
 def read_mart(spark: SparkSession, location: str) -> Mart:
     """The latest published mart below `location`."""
-    return read_tables(spark, published_run(spark, location))
+    state = published(spark, location)
+    return read_tables(spark, state.run, state.increments)
 
 
 def read_load_counts(spark: SparkSession, location: str) -> DataFrame:
     """Control totals recorded by the latest published load."""
+    state = published(spark, location)
     return spark.read.schema("table_name string, store_id smallint, row_count bigint").parquet(
-        f"{published_run(spark, location)}/_load_counts"
+        f"{[state.run, *state.increments][-1]}/_load_counts"
     )
 
 
@@ -238,8 +270,7 @@ def build_mart(
     if problems:
         raise LoadError(f"sources cannot load: {problems}")
 
-    run_id = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
-    run = f"{location.rstrip('/')}/runs/{run_id}"
+    run = new_run_folder(location)
     stage = f"{run}/_stage"
 
     # Several steps read each of these tables, so they are staged once and read back.
@@ -292,8 +323,7 @@ def build_mart(
     _write(counts.coalesce(1), f"{run}/_load_counts")
     _delete_own_folder(spark, stage)
 
-    pointer = spark.createDataFrame([(run, int(time.time() * 1000))], "run string, published_at bigint")
-    pointer.coalesce(1).write.mode("errorifexists").json(f"{location.rstrip('/')}/_published/{run_id}")
+    publish(spark, location, Published(run))
     return mart
 
 
