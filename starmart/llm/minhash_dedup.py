@@ -9,7 +9,9 @@ with a probability equal to their weighted Jaccard similarity. Documents that
 agree in a whole band of coordinates are compared run by run with their
 neighbours in the band. A crowded band may keep similar documents apart; those
 still in different groups are then paired by their rarest runs, of which two
-similar documents must share one.
+similar documents must share one. Where very many share a run, each is compared
+with a few of them, so that the work grows with the documents and not with the
+square of a group; a link between two groups can then be missed, though rarely.
 """
 
 from __future__ import annotations
