@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.linking import connected_components
+from starmart.llm.linking import connected_components, row_groups
 from starmart.operators import broadcast_if_small
 from starmart.session import staged
 
@@ -61,25 +61,6 @@ def _unit_vectors(vectors: DataFrame) -> DataFrame:
     return plain.mapInArrow(normalise, "vec_id bigint, unit binary, digest binary")
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of one group at a time, from batches sorted by the group in their first column."""
-    held = None
-    for batch in batches:
-        table = pa.Table.from_batches([held, batch] if held is not None else [batch]).combine_chunks()
-        if not table.num_rows:
-            continue
-        whole = table.to_batches()[0]
-        codes = whole.column(0).to_numpy(zero_copy_only=False)
-        cuts = np.flatnonzero(codes[1:] != codes[:-1]) + 1
-        begin = 0
-        for end in cuts.tolist():
-            yield whole.slice(begin, end - begin)
-            begin = end
-        held = whole.slice(begin)
-    if held is not None:
-        yield held
-
-
 def _matrix(column: pa.Array) -> np.ndarray:
     return np.stack([np.frombuffer(x, np.float64) for x in column.to_pylist()])
 
@@ -89,7 +70,7 @@ def _best_neighbours(groups: DataFrame, keep: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         u, v, near = [], [], []
-        for group in _groups(batches):
+        for group in row_groups(batches):
             ids, at = np.unique(group.column(1).to_numpy(), return_index=True)
             if len(ids) > 1:
                 x = _matrix(group.column(2).take(pa.array(at))).astype(np.float32)
@@ -215,7 +196,7 @@ def _count_links(groups: DataFrame, units: DataFrame, least: float) -> DataFrame
     rows = met.select(pair.alias("group"), "id", "unit", "copies", "_own")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches):
+        for group in row_groups(batches):
             ids, copies, side = (group.column(i).to_numpy() for i in (1, 3, 4))
             x = _matrix(group.column(2))
             across = np.ones((len(ids), len(ids)), bool) if (side == side[0]).all() else side[:, None] != side[None, :]

@@ -7,9 +7,14 @@ link or group passes through Spark's driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators import broadcast_if_small
 from starmart.session import staged
 
 # Parts into which the members of a key are dealt before they are put in order.
@@ -68,6 +73,53 @@ def pairs_between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.where("_a <> _b").select("a", "b")
 
 
+def row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of one group at a time, from batches sorted by the group in their first column."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([held, batch] if held is not None else [batch]).combine_chunks()
+        if not table.num_rows:
+            continue
+        whole = table.to_batches()[0]
+        codes = whole.column(0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(codes[1:] != codes[:-1]) + 1
+        begin = 0
+        for end in cuts.tolist():
+            yield whole.slice(begin, end - begin)
+            begin = end
+        held = whole.slice(begin)
+    if held is not None:
+        yield held
+
+
+def pairs_of_blocks(members: DataFrame, size: int) -> DataFrame:
+    """Rows (pair, id, component, side) in which all members of a key meet all that are not of their group.
+
+    Members are rows (key, id, component). Those of a key are dealt into blocks
+    of about `size`; a group that could fill half a block gets blocks of its
+    own, which do not meet one another. Every other two blocks are a `pair`, with
+    sides 0 and 1, and a block of several groups is also a pair by itself, with side 0 only.
+    """
+    counts = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("_n"))
+    owner = F.when(F.col("_n") > size // 2, F.col("component"))
+    counts = staged(counts.select("key", "component", "_n", owner.alias("_owner")), "group-sizes")
+    parts = counts.groupBy("key", "_owner").agg(F.ceil(F.sum("_n") / size).alias("_parts"))
+    parts = broadcast_if_small(staged(parts, "block-counts"))
+    large = broadcast_if_small(counts.where("_owner is not null").select("key", "component", "_owner"))
+    dealt = members.join(large, ["key", "component"], "left")
+    same = dealt["key"].eqNullSafe(parts["key"]) & dealt["_owner"].eqNullSafe(parts["_owner"])
+    part = F.pmod(F.xxhash64("id"), F.col("_parts"))
+    dealt = dealt.join(parts, same).select(dealt["key"], "id", "component", F.xxhash64(dealt["_owner"], part).alias("_block"))
+
+    blocks = parts.select("key", "_owner", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_parts") - 1)).alias("_part"))
+    blocks = blocks.select("key", "_owner", F.xxhash64("_owner", "_part").alias("_block"))
+    other = blocks.select("key", F.col("_owner").alias("_owner2"), F.col("_block").alias("_block2"))
+    met = blocks.join(other, "key").where((F.col("_block") <= F.col("_block2")) & ~F.coalesce(F.col("_owner") == F.col("_owner2"), F.lit(False)))
+    sides = F.when(F.col("_block") == F.col("_block2"), F.array("_block")).otherwise(F.array("_block", "_block2"))
+    met = met.select("key", F.xxhash64("key", "_block", "_block2").alias("pair"), F.posexplode(sides).alias("side", "_block"))
+    return dealt.join(broadcast_if_small(staged(met, "block-pairs")), ["key", "_block"]).select("pair", "id", "component", "side")
+
+
 def _smallest(edges: DataFrame, rows: int) -> DataFrame:
     """The smallest neighbour of every node `u`, ready to be joined to edges with hot nodes."""
     least = edges.groupBy("u").agg(F.min("v").alias("least"))

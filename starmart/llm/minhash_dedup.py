@@ -7,11 +7,10 @@ on the element alone, only the earliest ones are looked at, and each of the
 signature's coordinates keeps its earliest dart. Two sets agree in a coordinate
 with a probability equal to their weighted Jaccard similarity. Documents that
 agree in a whole band of coordinates are compared run by run with their
-neighbours in the band. A crowded band may keep similar documents apart; those
-still in different groups are then paired by their rarest runs, of which two
-similar documents must share one. Where very many share a run, each is compared
-with a few of them, so that the work grows with the documents and not with the
-square of a group; a link between two groups can then be missed, though rarely.
+neighbours in the band. Where that leaves the documents of a crowded band in
+different groups, all of them are compared with all that are not of their group,
+block by block. Documents of crowded bands are also paired by their rarest runs,
+of which two similar documents must share one; this finds some that share no band.
 """
 
 from __future__ import annotations
@@ -26,7 +25,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm import textarrays as ta
-from starmart.llm.linking import connected_components, members_of_mixed_keys, neighbour_pairs, pairs_between_groups
+from starmart.llm.linking import (
+    connected_components,
+    members_of_mixed_keys,
+    neighbour_pairs,
+    pairs_between_groups,
+    pairs_of_blocks,
+    row_groups,
+)
 from starmart.operators import broadcast_if_small
 from starmart.session import staged
 
@@ -41,6 +47,11 @@ FIRST_BANDS = 5
 REACH = 2
 # The same for documents that share a rare run and that crowded bands left in different groups.
 RARE_REACH = 4
+# Documents of a crowded band that are compared with as many others at once.
+BLOCK = 512
+# Shingles in one step of such a comparison, and the distance from the limit within which it is settled pair by pair.
+_COLUMNS = 4096
+_SLACK = 1e-5
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -208,6 +219,64 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame
     return joined.mapInArrow(compare, "a bigint, b bigint")
 
 
+def similar_sets(sets: Sequence[tuple[bytes, bytes]], others: Sequence[tuple[bytes, bytes]], least: float) -> np.ndarray:
+    """Which of `sets` (rows) are at least `least` similar to which of `others` (columns), as `weighted_jaccard` has it.
+
+    The smaller of two weights is the sum of the steps between the weights in
+    use that both reach. With a column for each step of each shingle, the
+    shared weight of all pairs is a matrix product.
+    """
+    held = [*sets, *others]
+    hashes = np.concatenate([np.frombuffer(h, np.uint32) for h, _ in held])
+    weights = np.concatenate([np.frombuffer(w, np.float32) for _, w in held])
+    row = np.repeat(np.arange(len(held)), [len(h) // 4 for h, _ in held])
+    total = np.bincount(row, weights, len(held))
+    steps, reached = np.unique(weights, return_inverse=True)
+    again = np.repeat(np.arange(len(row)), reached + 1)
+    step = np.arange(len(again)) - np.repeat(np.cumsum(reached + 1) - reached - 1, reached + 1)
+    _, column, uses = np.unique(hashes[again].astype(np.int64) * len(steps) + step, return_inverse=True, return_counts=True)
+    met = uses[column] > 1
+    column = (np.cumsum(uses > 1) - 1)[column[met]]
+    row, height = row[again[met]], np.sqrt(np.diff(steps, prepend=np.float32(0)))[step[met]]
+    order = np.argsort(column, kind="stable")
+    row, column, height = row[order], column[order], height[order]
+    shared = np.zeros((len(sets), len(others)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        a, b = np.searchsorted(column, [start, start + _COLUMNS])
+        x = np.zeros((len(held), _COLUMNS), np.float32)
+        x[row[a:b], column[a:b] - start] = height[a:b]
+        shared += x[: len(sets)] @ x[len(sets) :].T
+    union = total[: len(sets), None] + total[None, len(sets) :] - shared
+    found = shared / np.where(union > 0, union, 1)
+    near = found >= least + _SLACK
+    for i, j in zip(*np.nonzero(~near & (found >= least - _SLACK)), strict=True):
+        near[i, j] = weighted_jaccard(sets[i], others[j]) >= least
+    return near
+
+
+def _joining_links(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that join all groups with similar members in one key, from rows (key, id, component)."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in row_groups(batches):
+            ids, component, side = (group.column(i).to_numpy() for i in (1, 2, 3))
+            held = list(zip(group.column(4).to_pylist(), group.column(5).to_pylist(), strict=True))
+            one = np.flatnonzero(side == 0)
+            two = np.flatnonzero(side == 1) if side.any() else one
+            near = similar_sets([held[i] for i in one], [held[i] for i in two], least)
+            joined, a, b = component.copy(), [], []
+            for i, close in zip(one, near, strict=True):
+                apart = two[close & (joined[two] != joined[i])]
+                for other, at in zip(*np.unique(joined[apart], return_index=True), strict=True):
+                    a.append(ids[i])
+                    b.append(ids[apart[at]])
+                    joined[joined == other] = joined[i]
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    rows = pairs_of_blocks(members, BLOCK).join(sets, "id").select("pair", "id", "component", "side", "hashes", "weights")
+    return rows.repartition("pair").sortWithinPartitions("pair").mapInArrow(compare, "a bigint, b bigint")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Groups of equal and near-equal documents: doc_id, group_id, n_copies and kept.
 
@@ -241,14 +310,15 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     more = _similar_pairs(pairs_between_groups(rest, groups), sets, similarity)
     grouped = groups.select(F.col("component").alias("a"), F.col("id").alias("b"))
     settled = broadcast_if_small(staged(connected_components(grouped.unionByName(more)), "groups"))
-    crowded = members_of_mixed_keys(members, settled, above=REACH + 1).select("id").distinct()
-    rarest = rarest_shingles(sets.join(crowded, "id", "left_semi"), similarity)
+    mixed = staged(members_of_mixed_keys(members, settled, above=REACH + 1), "crowded-bands")
+    whole = _joining_links(mixed, sets, similarity)
+    rarest = rarest_shingles(sets.join(mixed.select("id").distinct(), "id", "left_semi"), similarity)
     close = neighbour_pairs(members_of_mixed_keys(rarest, settled), RARE_REACH)
     apart = staged(pairs_between_groups(close, settled), "pairs")
     last = _similar_pairs(apart, sets, similarity)
     same_text = known.where("doc_id <> text_id").select(F.col("text_id").alias("a"), F.col("doc_id").alias("b"))
     grouped = settled.select(F.col("component").alias("a"), F.col("id").alias("b"))
-    found = connected_components(grouped.unionByName(last).unionByName(same_text))
+    found = connected_components(grouped.unionByName(whole).unionByName(last).unionByName(same_text))
 
     listed = known.groupBy("doc_id").agg(F.max(F.coalesce("n_copies", F.lit(1))).alias("n_copies"))
     joined = listed.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")

@@ -220,6 +220,36 @@ def test_near_duplicates_match_all_pairs(docs, rows, no_docs):
     assert minhash_dedup.near_duplicates(no_docs).count() == 0
 
 
+def test_copies_edited_apart_join_their_original(spark):
+    rng = random.Random(8)  # an original and copies that are like it but not like each other, made up here
+    original = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+    texts = [" ".join(original)]
+    for _ in range(1500):
+        words = list(original)
+        for at in rng.sample(range(400), 8):
+            words[at] = f"w{rng.randrange(10**9)}"
+        texts.append(" ".join(words))
+    found = minhash_dedup.elements(texts)
+    keys = minhash_dedup.band_keys(minhash_dedup.signatures(found, len(texts)))
+    meets = set(np.flatnonzero((keys == keys[0]).any(axis=1)).tolist())
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(8)
+    group = {r["doc_id"]: r["group_id"] for r in minhash_dedup.near_duplicates(table).collect()}
+    assert len(meets) > 1490 and {group[i] for i in meets} == {0}
+
+
+def test_similar_sets_are_those_of_single_comparisons():
+    rng = np.random.default_rng(5)
+    base = np.sort(rng.choice(10**6, 60, replace=False)).astype(np.uint32)
+    sets = []
+    for _ in range(40):
+        own = base[rng.random(60) < 0.93]
+        sets.append((own.tobytes(), (1 + np.log(rng.integers(1, 4, len(own)))).astype(np.float32).tobytes()))
+    sets.append((b"", b""))
+    want = [[minhash_dedup.weighted_jaccard(a, b) >= 0.7 for b in sets[15:]] for a in sets[:15]]
+    got = minhash_dedup.similar_sets(sets[:15], sets[15:], 0.7)
+    assert got.tolist() == want and 0 < got.sum() < got.size
+
+
 def test_signatures_agree_as_often_as_weights_overlap():
     hashes = np.arange(1, 301, dtype=np.uint64) * np.uint64(7919)
     a, b = np.linspace(0.2, 3, 300), np.linspace(0.2, 3, 300)[::-1]
