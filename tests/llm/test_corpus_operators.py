@@ -384,6 +384,19 @@ def test_languages_of_texts_held_out(docs, no_docs):
     assert language_id.predict(docs, None).where("lang_pred <> 'und' or score <> 0").count() == 0
 
 
+def test_texts_far_from_all_languages_are_rejected():
+    rng = random.Random(9)
+    texts = [sentence(rng, VOCABULARY[lang], rng.randint(8, 150)) for lang in ("en", "de") for _ in range(60)]
+    langs = ["en"] * 60 + ["de"] * 60
+    model = language_id.fit_centroids(language_id.ngram_counts(texts[::2]), langs[::2])
+    assert not language_id.classify(texts[1::2], model).rejected.any()
+    finnish = "tämä vanha talo seisoo vihreällä mäellä ja lapset leikkivät pihalla kun aurinko paistaa järven yli".split()
+    russian = "старый дом стоит на зелёном холме и дети играют во дворе пока светит солнце".split()
+    letters = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randint(2, 9))) for _ in range(300)]
+    strange = [sentence(rng, words, n) for words in (finnish, russian, letters) for n in (30, 100, 400)]
+    assert language_id.classify(strange, model).rejected.all()
+
+
 def test_toxic_texts_held_out_are_found(spark):
     rng = random.Random(6)
     texts = []
