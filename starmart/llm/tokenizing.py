@@ -86,7 +86,8 @@ class WordTokenizer:
         apart = np.unique(np.searchsorted(starts, np.flatnonzero(odd), "right") - 1) if odd.any() else []
         for i in apart:
             settled[i] = ""
-        ids, counts = self._by_words([t.lower() for t in settled])
+        # The tokenizer lower-cases letter by letter; str.lower() would give a capital sigma that ends a word its final form.
+        ids, counts = self._by_words([t.replace("Σ", "σ").lower() for t in settled])
         if not len(apart):
             return ids, counts
         parts = np.split(ids, np.cumsum(counts)[:-1])

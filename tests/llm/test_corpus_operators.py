@@ -68,6 +68,7 @@ def test_token_ids_equal_the_tokenizers_own(rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encoder = tokenizing.WordTokenizer(path)
     odd = ["don't we'll 'the ''s x'ss 'll's", "ÉCOLE's İstanbul ΑΣ ẞ", "１２ ²½ x2y", "<|endoftext|> a", "éa \x1c b\x85c", "“q” — d’un"]
+    odd += ["Η ΟΔΟΣ ΤΟΥ ΝΗΣΙΟΥ ΕΙΝΑΙ ΜΑΚΡΥΣ", "ΟΔΟΣ", "Οδός ΣΑΣ'S Σ"]
     texts = [r[1] for r in rows] + odd
     ids, bounds = encoder.encode(texts)
     whole = encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
