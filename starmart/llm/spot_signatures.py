@@ -2,7 +2,9 @@
 
 Common words stand all over running text but hardly in menus, tables and other
 page furniture. Each one anchors a signature made of itself and the next two
-content words. The set of a text's signatures is its fingerprint; how alike two
+content words. Where a stretch of text has no common word, as in other languages,
+lists and code, the word with the smallest hash is an anchor in its place, so that
+signatures cover the whole of every text. The set of a text's signatures is its fingerprint; how alike two
 texts are is the Jaccard similarity of their sets.
 """
 
@@ -27,6 +29,8 @@ COMMON_WORDS = (
     "au avec dans de des du elle en est et il la le les par pas pour que qui un une "
     "al con del el es las lo los no para por se su una y"
 ).split()
+# Every run of so many words has an anchor.
+STRETCH = 8
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -35,6 +39,20 @@ def _common_hashes() -> np.ndarray:
     return np.unique(ta.words(COMMON_WORDS).hashes)
 
 
+def _stand_ins(found: ta.Words, common: np.ndarray) -> np.ndarray:
+    """Places of the words with the smallest hash in each run of STRETCH words, or whole shorter text, without a common word."""
+    counts = np.diff(found.first)
+    size = np.minimum(np.repeat(counts, counts), STRETCH)
+    last = np.repeat(found.first[1:], counts)
+    before = np.concatenate([[0], np.cumsum(common)])
+    starts = np.arange(len(common))
+    starts = starts[starts + size <= last]
+    starts = starts[before[starts + size[starts]] == before[starts]]
+    rank = ta.mix(found.hashes + _STEP)
+    inside = starts[:, None] + np.minimum(np.arange(STRETCH), size[starts][:, None] - 1)
+    return np.unique(inside[np.arange(len(starts)), rank[inside].argmin(axis=1)])
+
+
 def spot_sets(texts: Sequence[str | None]) -> list[np.ndarray]:
     """The signatures of each text as sorted distinct 32-bit numbers.
 
@@ -48,9 +66,10 @@ def spot_sets(texts: Sequence[str | None]) -> list[np.ndarray]:
         counts = np.diff(found.first)
         common = np.isin(found.hashes, _common_hashes())
         content = np.flatnonzero(~common)
-        anchor = np.concatenate([np.flatnonzero(common), found.first[:-1][counts > 0] - 1])
-        text = np.concatenate([np.repeat(np.arange(b - a), counts)[common], np.flatnonzero(counts)])
-        begins = np.arange(len(anchor)) >= common.sum()
+        spots = np.concatenate([np.flatnonzero(common), _stand_ins(found, common)])
+        anchor = np.concatenate([spots, found.first[:-1][counts > 0] - 1])
+        text = np.concatenate([np.repeat(np.arange(b - a), counts)[spots], np.flatnonzero(counts)])
+        begins = np.arange(len(anchor)) >= len(spots)
         spot = np.where(begins, _STEP, found.hashes[np.maximum(anchor, 0)] if len(found.hashes) else _STEP)
         first = np.searchsorted(content, anchor, "right")
         ends = found.first[1:][text]

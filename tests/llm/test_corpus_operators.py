@@ -147,6 +147,16 @@ def test_spots_chain_content_words():
     assert spot_signatures.likeness(a, a[:1], least=0.5) == 0.0
 
 
+def test_spots_cover_texts_without_common_words():
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(500)]
+    text, other = sentence(rng, words, 200), sentence(rng, words, 200)
+    a, b, c = spot_signatures.spot_sets([text, spot_signatures.edited(text, other), " ".join(text.split()[:2] + other.split())])
+    assert len(a) > 200 / spot_signatures.STRETCH
+    assert 0.4 < spot_signatures.likeness(a, b) < 0.8
+    assert spot_signatures.likeness(a, c) < 0.1
+
+
 def _groups(ids, pairs):
     root = {i: i for i in ids}
 
