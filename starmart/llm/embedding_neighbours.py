@@ -1,12 +1,13 @@
 """Near-duplicate embeddings by NN-descent: a neighbour graph refined through neighbours of neighbours.
 
-Every vector keeps a short list of its nearest vectors found so far. The lists
-start from random projections and improve in rounds: vectors that are
-neighbours of one vector, in either direction, are compared with each other. A
-brute-force search for a few vectors audits how many links the lists hold, and
-rounds go on until it is satisfied. Lists that are full of links are saturated
-and may miss some, so each group of linked vectors is finally compared in whole,
-block by block.
+Every vector keeps two short lists of the nearest vectors found so far: of all, and
+of those outside its own group of linked vectors, so that a tight clump that fills
+the first list does not hide its neighbours. The lists start from random projections
+and improve in rounds: vectors that are neighbours of one vector, in either
+direction, are compared with each other, and new projections are drawn. Rounds go on
+until one joins no groups and a brute-force search for some vectors, which goes on
+until it has met enough links, finds them inside the groups. Each group is finally
+compared in whole, block by block, to count its links.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.linking import connected_components, row_groups
+from starmart.llm.linking import connected_components, pairs_between_groups, row_groups
 from starmart.operators import broadcast_if_small
 from starmart.session import staged
 
@@ -29,10 +30,11 @@ NEIGHBOURS = 8
 PROJECTIONS = 6
 # Vectors compared with each other at once.
 BLOCK = 256
-# The audit's vectors, the share of their links the lists must hold, and the most rounds.
-AUDITED = 200
+# Vectors that an audit searches for at once, and how many with links it must meet (or all vectors).
+AUDITED = 2000
+LINKED = 200
+# The share of those whose links must all lie in their own group.
 RECALL = 0.99
-ROUNDS = 8
 # Searches use single precision; links within this distance of the limit are settled in double precision.
 _SLACK = 1e-3
 _EDGES = "u bigint, v bigint, cosine float"
@@ -66,7 +68,10 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _best_neighbours(groups: DataFrame, keep: int) -> DataFrame:
-    """Compare the members of each group: the `keep` nearest others of each, from rows (group, id, unit)."""
+    """Compare the members of each group, from rows (group, id, unit, component).
+
+    Returns the `keep` nearest others of each, and the `keep` nearest of other components.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         u, v, near = [], [], []
@@ -77,10 +82,15 @@ def _best_neighbours(groups: DataFrame, keep: int) -> DataFrame:
                 cosine = x @ x.T
                 np.fill_diagonal(cosine, -2)
                 k = min(keep, len(ids) - 1)
-                top = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-                u.append(np.repeat(ids, k))
-                v.append(ids[top].reshape(-1))
-                near.append(np.take_along_axis(cosine, top, axis=1).reshape(-1))
+                component = group.column(3).to_numpy()[at]
+                for same in (None, component[:, None] == component):
+                    if same is not None:
+                        cosine[same] = -2
+                    top = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
+                    best = np.take_along_axis(cosine, top, axis=1).reshape(-1)
+                    u.append(np.repeat(ids, k)[best > -2])
+                    v.append(ids[top].reshape(-1)[best > -2])
+                    near.append(best[best > -2])
             if sum(map(len, u)) > 100_000:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (u, v, near)], names=["u", "v", "cosine"])
                 u, v, near = [], [], []
@@ -99,13 +109,20 @@ def _in_blocks(members: DataFrame) -> DataFrame:
     return split.select(F.xxhash64("group", F.pmod(F.xxhash64("id", "group"), parts)).alias("group"), "id")
 
 
-def _nearest(edges: DataFrame, keep: int) -> DataFrame:
-    order = Window.partitionBy("u").orderBy(F.col("cosine").desc(), "v")
-    return edges.distinct().withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= keep).drop("_n")
+def _nearest(edges: DataFrame, units: DataFrame, keep: int) -> DataFrame:
+    """The `keep` nearest neighbours of each vector, and the `keep` nearest outside its own component."""
+    edges = edges.distinct()
+    for end in ("u", "v"):
+        edges = edges.join(units.select(F.col("id").alias(end), F.col("component").alias(f"_{end}")), end)
+    edges = edges.select("u", "v", "cosine", (F.col("_u") != F.col("_v")).alias("_outside"))
+    order = [F.col("cosine").desc(), F.col("v")]
+    edges = edges.withColumn("_n", F.row_number().over(Window.partitionBy("u").orderBy(*order)))
+    edges = edges.withColumn("_m", F.row_number().over(Window.partitionBy("u", "_outside").orderBy(*order)))
+    return edges.where((F.col("_n") <= keep) | F.col("_outside") & (F.col("_m") <= keep)).select("u", "v", "cosine")
 
 
-def _first_lists(units: DataFrame, count: int, keep: int, seed: int) -> DataFrame:
-    """Neighbour lists from random projections: vectors on the same sides of some hyperplanes are compared."""
+def _projected(units: DataFrame, count: int, keep: int, seed: int) -> DataFrame:
+    """Neighbours from random projections: vectors on the same sides of some hyperplanes are compared."""
     bits = max(0, round(math.log2(max(1, count / 64))))
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,48 +140,69 @@ def _first_lists(units: DataFrame, count: int, keep: int, seed: int) -> DataFram
 
     sides = units.select("id", "unit").mapInArrow(project, "side bigint, id bigint, size int")
     groups = _in_blocks(sides.select(F.xxhash64("side", "size").alias("group"), "id"))
-    return _nearest(_best_neighbours(groups.join(units, "id").select("group", "id", "unit"), keep), keep)
+    return _best_neighbours(groups.join(units, "id").select("group", "id", "unit", "component"), keep)
 
 
 def _refined(lists: DataFrame, units: DataFrame, keep: int) -> DataFrame:
-    """One round: the neighbours of each vector, in both directions, are compared with each other."""
+    """Neighbours from comparing the neighbours of each vector, in both directions, with each other."""
     both = lists.select(F.col("u").alias("group"), F.col("v").alias("id"))
     both = both.unionByName(lists.select(F.col("v").alias("group"), F.col("u").alias("id")))
     own = units.select(F.col("id").alias("group"), "id")
-    sizes = units.select("id", "unit", F.octet_length("unit").alias("_size"))
-    groups = _in_blocks(both.unionByName(own).distinct()).join(sizes, "id").select("group", "id", "unit")
-    return _nearest(lists.unionByName(_best_neighbours(groups, keep)), keep)
+    groups = _in_blocks(both.unionByName(own).distinct()).join(units, "id").select("group", "id", "unit", "component")
+    return _best_neighbours(groups, keep)
 
 
-def _audit(units: DataFrame, lists: DataFrame, least: float, audited: int) -> float:
-    """The share of links of `audited` vectors, found by comparing them with all, that the lists hold.
+def _searched(units: DataFrame, sample: pa.Table, least: float) -> DataFrame:
+    """Compare the vectors in `sample` with all: rows (u, v, held) for each that has links in a part of the table.
 
-    A vector's list counts as complete if it is full of links: those are looked for in whole later.
+    `held` tells whether its own component holds all of them; if not, v is one outside.
     """
-    sample = units.orderBy(F.xxhash64("id")).limit(audited).select("id", "unit").toArrow()
-    ids, rows = sample.column("id").to_numpy(), sample.column("unit").to_pylist()
+    ids, components = (sample.column(c).to_numpy() for c in ("id", "component"))
+    rows = sample.column("unit").to_pylist()
+    places = {n: np.array([i for i, r in enumerate(rows) if len(r) == n]) for n in {*map(len, rows)}}
+    matrices = {n: np.stack([np.frombuffer(rows[i], np.float64) for i in at]) for n, at in places.items()}
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            u, v = [], []
-            for vec_id, unit in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                same = [i for i, r in enumerate(rows) if len(r) == len(unit)]
-                if same:
-                    close = near_matrix[len(unit)] @ np.frombuffer(unit, np.float64) >= least
-                    hits = [int(ids[i]) for i, c in zip(same, close, strict=True) if c and ids[i] != vec_id]
-                    u += hits
-                    v += [vec_id] * len(hits)
-            yield pa.RecordBatch.from_arrays([pa.array(u, pa.int64()), pa.array(v, pa.int64())], names=["u", "v"])
-
-    near_matrix = {n: np.stack([np.frombuffer(r, np.float64) for r in rows if len(r) == n]) for n in {*map(len, rows)}}
-    true = units.select("id", "unit").mapInArrow(search, "u bigint, v bigint")
-    links = lists.where(F.col("cosine") >= least - _SLACK)
-    full = links.groupBy("u").agg(F.count(F.lit(1)).alias("_n"))
-    held = links.select("u", "v").unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    checked = true.join(held.withColumn("_held", F.lit(1)), ["u", "v"], "left").join(full, "u", "left")
-    good = F.coalesce(F.col("_held") == 1, F.lit(False)) | (F.coalesce("_n", F.lit(0)) >= NEIGHBOURS)
-    found = checked.agg(F.avg(good.cast("double"))).first()[0]
-    return 1.0 if found is None else found
+            sizes = np.array([len(x.as_py()) for x in batch.column(1)])
+            for size in {*sizes.tolist()} & places.keys():
+                for at in np.array_split(np.flatnonzero(sizes == size), 1 + len(sizes) // BLOCK):
+                    if len(at):
+                        x = _matrix(batch.column(1).take(pa.array(at)))
+                        v, group = (batch.column(c).to_numpy()[at] for c in (0, 2))
+                        u, own = ids[places[size]], components[places[size]]
+                        links = (matrices[size] @ x.T >= least) & (u[:, None] != v)
+                        lost = links & (own[:, None] != group)
+                        some = links.any(axis=1)
+                        columns = [pa.array(c[some]) for c in (u, v[lost.argmax(axis=1)], ~lost.any(axis=1))]
+                        yield pa.RecordBatch.from_arrays(columns, names=["u", "v", "held"])
+
+    return units.select("id", "unit", "component").mapInArrow(search, "u bigint, v bigint, held boolean")
+
+
+def _audit(units: DataFrame, count: int, least: float, seed: int) -> tuple[float, DataFrame | None]:
+    """The share of linked vectors whose links all lie in their own component, and the links (a, b) that do not.
+
+    Vectors are drawn until LINKED of them have links, or all are drawn.
+    """
+    draws = max(1, math.ceil(count / AUDITED))
+    linked = whole = 0
+    missed = None
+    for draw in range(draws):
+        drawn = units.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(draws)) == draw)
+        sample = drawn.select("id", "component", "unit").toArrow()
+        if not sample.num_rows:
+            continue
+        per_vector = _searched(units, sample, least).groupBy("u").agg(F.min("held").alias("held"), F.min(F.when(~F.col("held"), F.col("v"))).alias("v"))
+        per_vector = staged(per_vector, "audited-vectors")
+        seen = per_vector.agg(F.count(F.lit(1)), F.count_if("held")).first()
+        linked, whole = linked + seen[0], whole + seen[1]
+        if seen[1] < seen[0]:
+            lost = per_vector.where("not held").select(F.col("u").alias("a"), F.col("v").alias("b"))
+            missed = lost if missed is None else missed.unionByName(lost)
+        if linked >= LINKED:
+            break
+    return (whole / linked if linked else 1.0), missed
 
 
 def _exact_links(pairs: DataFrame, units: DataFrame, least: float) -> DataFrame:
@@ -227,14 +265,27 @@ def link_embeddings(
         usable.join(classes, (usable["vec_id"] == classes["id"]) & (usable["digest"] == classes["digest"])).select("id", "unit", "copies"),
         "distinct-vectors",
     )
-    lists = staged(_first_lists(units, units.count(), neighbours, seed), "neighbour-lists")
-    for _ in range(ROUNDS):
-        lists = staged(_refined(lists, units, neighbours), "neighbour-lists")
-        if _audit(units, lists, least, AUDITED) >= recall:
+    count = units.count()
+    found = vectors.sparkSession.createDataFrame([], "id bigint, component bigint")
+    lists, turn, reached = None, 0, 0.0
+    while True:
+        own = units.join(broadcast_if_small(found), "id", "left").withColumn("component", F.coalesce("component", "id"))
+        near = _projected(own, count, neighbours, seed + turn)
+        if lists is not None:
+            near = near.unionByName(lists).unionByName(_refined(lists, own, neighbours))
+        lists = staged(_nearest(near, own, neighbours), "neighbour-lists")
+        close = lists.where(F.col("cosine") >= least - _SLACK)
+        pairs = close.select(F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b")).distinct()
+        new = staged(_exact_links(pairs_between_groups(pairs, found), units, least), "new-links")
+        turn += 1
+        joins = not new.isEmpty()
+        if not joins:
+            reached, new = _audit(own, count, least, seed + turn)
+        if new is not None:
+            grouped = found.select(F.col("component").alias("a"), F.col("id").alias("b"))
+            found = staged(connected_components(grouped.unionByName(new)), "groups")
+        if not joins and reached >= recall:
             break
-    near = lists.where(F.col("cosine") >= least - _SLACK)
-    pairs = near.select(F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b")).distinct()
-    found = connected_components(_exact_links(pairs, units, least))
     members = found.unionByName(found.select(F.col("component").alias("id"), "component").distinct())
     members = staged(members, "linked-vectors")
     counted = members.join(_count_links(members, units, least), "id")

@@ -287,6 +287,24 @@ def test_embedding_links_match_all_pairs(spark):
     assert embedding_neighbours.link_embeddings(table.limit(0)).count() == 0
 
 
+def test_tight_clumps_are_linked_to_each_other(spark):
+    rng = np.random.default_rng(7)
+    x = rng.standard_normal((700, 32))
+    for i in range(0, 300, 30):  # two clumps of 15: 0.99 alike within, 0.96 between
+        one, two = np.linalg.qr(rng.standard_normal((32, 2)))[0].T
+        for j in range(30):
+            centre = one if j < 15 else 0.97 * one + np.sqrt(1 - 0.97**2) * two
+            x[i + j] = centre + 0.012 * rng.standard_normal(32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    got = {r["vec_id"]: r for r in embedding_neighbours.link_embeddings(table).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    want = _groups(range(700), [(i, j) for i, j in zip(*np.nonzero(near), strict=True) if i < j])
+    assert {i: r["component_id"] for i, r in got.items()} == want
+    assert [want[i] for i in range(0, 300, 15)] == [i - i % 30 for i in range(0, 300, 15)]
+    assert [got[i]["n_links"] for i in range(700)] == (near.sum(axis=1) - 1).tolist()
+
+
 def _level(sizes, weights, most):
     """Targets by giving out the excess again and again."""
     total, capped = float(sum(sizes)), set()
