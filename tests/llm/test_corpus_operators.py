@@ -305,6 +305,17 @@ def test_tight_clumps_are_linked_to_each_other(spark):
     assert [got[i]["n_links"] for i in range(700)] == (near.sum(axis=1) - 1).tolist()
 
 
+def test_audits_go_on_until_they_meet_links(spark, monkeypatch):
+    monkeypatch.setattr(embedding_neighbours, "AUDITED", 100)
+    x = np.random.default_rng(3).standard_normal((400, 32))
+    x[399] = x[0] + 0.01
+    rows = [(i, bytearray((v / np.linalg.norm(v)).tobytes()), i) for i, v in enumerate(x)]
+    units = spark.createDataFrame(rows, "id bigint, unit binary, component bigint")
+    for seed in range(2):
+        reached, missed = embedding_neighbours._audit(units, 400, 0.95, seed)
+        assert reached == 0 and {frozenset(r) for r in missed.collect()} == {frozenset((0, 399))}
+
+
 def _level(sizes, weights, most):
     """Targets by giving out the excess again and again."""
     total, capped = float(sum(sizes)), set()
