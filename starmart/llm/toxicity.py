@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from starmart.llm import textarrays as ta
 from starmart.llm.folds import fitting_sample
 
+# Rows drawn for the mixture, and confirmed toxic ones drawn besides: both are held in the driver's memory.
 FIT_ROWS = 12_000
+TOXIC_ROWS = 4000
 FEATURES = 512
 THRESHOLD = 0.3
 
@@ -91,11 +93,11 @@ def _text_words(texts: list[str | None]) -> Iterator[np.ndarray]:
 
 
 def train(labelled: DataFrame, fit_rows: int = FIT_ROWS, features: int = FEATURES) -> ToxicityModel | None:
-    """Fit on about `fit_rows` rows of (doc_id, text, toxic); None without a toxic example.
+    """Fit on rows of (doc_id, text, toxic); None without a toxic example.
 
-    Rows with `toxic` 1 are the confirmed examples. All rows of the sample,
-    whatever their label, also serve as the unlabelled mixture, whose prior is
-    the share of confirmed examples in it.
+    Rows with `toxic` 1 are the confirmed examples, of which about TOXIC_ROWS
+    are drawn at most. About `fit_rows` of all rows, whatever their label, serve
+    as the unlabelled mixture. Its prior is the share of confirmed examples in the whole table.
     """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,16 +106,21 @@ def train(labelled: DataFrame, fit_rows: int = FIT_ROWS, features: int = FEATURE
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(held, pa.binary())], names=["toxic", "words"])
 
     known = labelled.where(F.col("toxic").isNotNull())
-    sample = fitting_sample(known, fit_rows).select(F.col("toxic").cast("int"), "text")
+    rows, confirmed = known.agg(F.count(F.lit(1)), F.count_if(F.col("toxic") == 1)).first()
+    if not confirmed:
+        return None
+    examples = fitting_sample(known.where("toxic = 1"), TOXIC_ROWS).select(F.lit(1).alias("toxic"), "text")
+    sample = examples.unionByName(fitting_sample(known, fit_rows).select(F.lit(0).alias("toxic"), "text"))
     table = sample.mapInArrow(gather, "toxic int, words binary").toArrow().sort_by([("toxic", "ascending"), ("words", "ascending")])
-    mixed = [np.frombuffer(x, np.uint64) for x in table.column("words").to_pylist()]
-    toxic = np.flatnonzero(np.array(table.column("toxic").to_pylist()) == 1) if mixed else []
-    if not len(toxic):
+    held = [np.frombuffer(x, np.uint64) for x in table.column("words").to_pylist()]
+    cut = len(held) - int(np.sum(table.column("toxic").to_numpy()))
+    mixed, toxic = held[:cut], held[cut:]
+    if not mixed or not toxic:
         return None
-    words = choose_words([mixed[i] for i in toxic], mixed, features)
-    present = np.stack([np.isin(words, x) for x in mixed]).astype(np.float64)
-    prior = min(0.99, len(toxic) / len(mixed))
-    return ToxicityModel(words, *fit_pu(present[toxic], present, prior))
+    words = choose_words(toxic, mixed, features)
+    present = np.stack([np.isin(words, x) for x in held]).astype(np.float64)
+    prior = min(0.99, confirmed / rows)
+    return ToxicityModel(words, *fit_pu(present[cut:], present[:cut], prior))
 
 
 def score(docs: DataFrame, model: ToxicityModel | None, threshold: float = THRESHOLD) -> DataFrame:
