@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.llm import (
     embedding_neighbours,
     language_id,
+    lexical_search,
     minhash_dedup,
     secret_scan,
     sequence_packing,
@@ -15,6 +16,8 @@ from starmart.llm import (
     spot_signatures,
     token_counts,
     toxicity,
+    url_filter,
+    vector_codes,
     warc_archive,
 )
 from starmart.llm.folds import held_out
@@ -99,3 +102,34 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of near-equal embeddings."""
     return embedding_neighbours.link_embeddings(_table(spark, folder, "embeddings"))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Code and error of every embedding, the error of all with its label, and a digest of the codebooks."""
+    coded, codebooks = vector_codes.compress(_table(spark, folder, "embeddings"))
+    return vector_codes.with_label_errors(coded).select(
+        F.col("id").alias("vec_id"),
+        "code",
+        "error",
+        "label_error",
+        F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256"),
+    )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+# Which parts of the web the crawl takes: (action, host, path).
+CRAWL_RULES = (
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+)
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the crawl rules allow each page's address, and by which rule."""
+    return url_filter.judge_urls(_table(spark, folder, "pages"), spark.createDataFrame(CRAWL_RULES, url_filter.RULES))
