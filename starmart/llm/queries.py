@@ -82,8 +82,7 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, by a model that saw no held-out label."""
     docs = _table(spark, folder, "documents")
-    labels = _table(spark, folder, "labels").where(~held_out()).select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(docs, _table(spark, folder, "labels").where(~held_out()))
     found = toxicity.score(docs, model)
     return found.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import textarrays as ta
 from starmart.llm.folds import fitting_sample
+from starmart.session import staged
 
 # Rows drawn for the mixture, and confirmed toxic ones drawn besides: both are held in the driver's memory.
 FIT_ROWS = 12_000
@@ -92,12 +93,13 @@ def _text_words(texts: list[str | None]) -> Iterator[np.ndarray]:
         yield np.unique(found.hashes[a:b])
 
 
-def train(labelled: DataFrame, fit_rows: int = FIT_ROWS, features: int = FEATURES) -> ToxicityModel | None:
-    """Fit on rows of (doc_id, text, toxic); None without a toxic example.
+def train(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, features: int = FEATURES) -> ToxicityModel | None:
+    """Fit on the texts in `docs` (doc_id, text) of documents in `labels` (doc_id, toxic); None without a toxic example.
 
-    Rows with `toxic` 1 are the confirmed examples, of which about TOXIC_ROWS
-    are drawn at most. About `fit_rows` of all rows, whatever their label, serve
-    as the unlabelled mixture. Its prior is the share of confirmed examples in the whole table.
+    Labels with `toxic` 1 are the confirmed examples, of which about TOXIC_ROWS
+    are drawn at most. About `fit_rows` of all labelled documents, whatever their label, serve
+    as the unlabelled mixture. Its prior is the share of confirmed examples among all labels.
+    Documents are drawn by their labels alone, and only then are their texts read.
     """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,12 +107,14 @@ def train(labelled: DataFrame, fit_rows: int = FIT_ROWS, features: int = FEATURE
             held = [x.tobytes() for x in _text_words(texts)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(held, pa.binary())], names=["toxic", "words"])
 
-    known = labelled.where(F.col("toxic").isNotNull())
+    known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
     rows, confirmed = known.agg(F.count(F.lit(1)), F.count_if(F.col("toxic") == 1)).first()
     if not confirmed:
         return None
-    examples = fitting_sample(known.where("toxic = 1"), TOXIC_ROWS).select(F.lit(1).alias("toxic"), "text")
-    sample = examples.unionByName(fitting_sample(known, fit_rows).select(F.lit(0).alias("toxic"), "text"))
+    examples = fitting_sample(known.where("toxic = 1"), TOXIC_ROWS).select("doc_id", F.lit(1).alias("toxic"))
+    drawn = examples.unionByName(fitting_sample(known, fit_rows).select("doc_id", F.lit(0).alias("toxic")))
+    # About TOXIC_ROWS + fit_rows ids at most, so the texts stay where they are.
+    sample = docs.select("doc_id", "text").join(F.broadcast(staged(drawn, "drawn-labels")), "doc_id").select("toxic", "text")
     table = sample.mapInArrow(gather, "toxic int, words binary").toArrow().sort_by([("toxic", "ascending"), ("words", "ascending")])
     held = [np.frombuffer(x, np.uint64) for x in table.column("words").to_pylist()]
     cut = len(held) - int(np.sum(table.column("toxic").to_numpy()))

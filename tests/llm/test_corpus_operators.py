@@ -448,15 +448,15 @@ def test_toxic_texts_held_out_are_found(spark):
         texts.append((i, " ".join(words), int(toxic)))
     texts += [(600, None, 0), (601, "", None)]
     table = spark.createDataFrame(texts, "doc_id bigint, text string, toxic int")
-    model = toxicity.train(table.where(~folds.held_out()))
+    model = toxicity.train(table, table.where(~folds.held_out()))
     got = toxicity.score(table, model).join(table, "doc_id").where(folds.held_out() & F.col("toxic").isNotNull()).collect()
     assert all(r["predicted"] == r["toxic"] for r in got)
-    assert toxicity.train(table.limit(0)) is None and toxicity.score(table, None).where("score <> 0").count() == 0
+    assert toxicity.train(table, table.limit(0)) is None and toxicity.score(table, None).where("score <> 0").count() == 0
 
 
 def test_rare_toxic_texts_are_all_learned_from(spark):
     rng = random.Random(2)
     texts = [(i, sentence(rng, VOCABULARY["en"], 30) + " nitwort" * (i % 200 == 7), int(i % 200 == 7)) for i in range(800)]  # a made-up insult
     table = spark.createDataFrame(texts, "doc_id bigint, text string, toxic int")
-    scores = {r["doc_id"]: r["score"] for r in toxicity.score(table, toxicity.train(table, fit_rows=80)).collect()}
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score(table, toxicity.train(table, table, fit_rows=80)).collect()}
     assert min(scores[i] for i, _, toxic in texts if toxic) > max(scores[i] for i, _, toxic in texts if not toxic)
