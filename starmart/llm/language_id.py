@@ -43,7 +43,7 @@ class LanguageModel(NamedTuple):
 
 
 def ngram_counts(texts: Sequence[str | None]) -> np.ndarray:
-    """Counts of hashed runs of one to three letters, with word edges, for each text (one row each)."""
+    """Counts of hashed runs of one to three letters, with word edges, for each text (one row each); none without a letter."""
     codes, starts = ta.code_points([(t or "").lower() for t in texts])
     kind = ta.code_classes()[codes]
     letter = (kind == ta.LETTER) | (kind == ta.MARK)
@@ -60,7 +60,8 @@ def ngram_counts(texts: Sequence[str | None]) -> np.ndarray:
         whole = slice(n, None) if n == 0 else np.flatnonzero(text[n:] == text[:-n]) + n
         bucket = (ta.mix(run[whole] + np.uint64(n)) % np.uint64(DIMENSIONS)).astype(np.int64)
         counts += np.bincount(row[whole] + bucket, minlength=len(counts)).astype(np.float32)
-    return counts.reshape(len(texts), DIMENSIONS)
+    written = np.bincount(np.searchsorted(starts, np.flatnonzero(kind == ta.LETTER), "right") - 1, minlength=len(texts))
+    return counts.reshape(len(texts), DIMENSIONS) * (written > 0)[:, None]
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

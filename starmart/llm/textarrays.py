@@ -20,6 +20,8 @@ SLICE_CHARS = 1 << 20
 SLICE_TEXTS = 512
 SPACE, LETTER, NUMBER, MARK, OTHER = range(5)
 _SPACES = (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+# Where letters, numbers and marks can lie; the rest of Unicode is private or not in use.
+_ASSIGNED = ((0, 0x20000), (0x20000, 0x34000), (0xE0000, 0xE0200))
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -37,10 +39,11 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 @cache
 def code_classes() -> np.ndarray:
-    """The class of every code point: space, letter, number, mark or other (all letters from U+20000 on)."""
+    """The class of every code point: space, letter, number, mark or other."""
     by_initial = {"L": LETTER, "N": NUMBER, "M": MARK}
-    table = np.full(0x110000, LETTER, np.uint8)
-    table[:0x20000] = [by_initial.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x20000)]
+    table = np.full(0x110000, OTHER, np.uint8)
+    for start, end in _ASSIGNED:
+        table[start:end] = [by_initial.get(unicodedata.category(chr(c))[0], OTHER) for c in range(start, end)]
     table[list(_SPACES)] = SPACE
     return table
 
