@@ -55,9 +55,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the mix takes, beside its source's size and target."""
+    """How many words of each document the mix takes and from which slot on, beside its source's size and target."""
     mixed = source_mix.words_taken(*source_mix.mix_documents(_table(spark, folder, "documents")))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "first_slot")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -127,8 +127,8 @@ def mix_documents(
 
 
 def words_taken(documents: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The documents with `taken`: how many of their words the mix takes, repeats counted."""
-    taken = pieces.groupBy("row_id").agg(F.sum("words").alias("taken"))
+    """The documents with `taken`, how many of their words the mix takes, repeats counted, and `first_slot`, where it first does."""
+    taken = pieces.groupBy("row_id").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     joined = documents.join(taken, "row_id", "left")
     return joined.withColumn("taken", F.coalesce("taken", F.lit(0).cast("bigint"))).drop("row_id")
 
@@ -136,11 +136,14 @@ def words_taken(documents: DataFrame, pieces: DataFrame) -> DataFrame:
 def resample(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 0) -> DataFrame:
     """The documents as the mix uses them: each as often as its words are taken, rounded to whole documents.
 
-    Documents without words stay as they are. Rows that repeat a doc_id are
-    repeated alike, as often as the one that is taken most.
+    They come in the order of the schedule, so that any stretch of them is near
+    the target weights. Documents without words stay as they are, at the
+    beginning. Rows that repeat a doc_id are repeated alike.
     """
-    taken = words_taken(*mix_documents(docs, weights, max_repeats, seed=seed))
-    uses = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
-    uses = taken.groupBy(F.col("doc_id").alias("_id")).agg(F.max(uses).alias("_uses")).where("_uses > 0")
-    used = docs.join(broadcast_if_small(staged(uses, "uses")), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return used.withColumn("_use", F.explode(F.sequence(F.lit(1), "_uses"))).select(*docs.columns)
+    known, pieces = mix_documents(docs, weights, max_repeats, seed=seed)
+    used = pieces.groupBy("row_id", "repeat").agg(F.sum("words").alias("words"), F.min("slot").alias("slot"))
+    used = known.join(used, "row_id", "left").where("size = 0 or 2 * words >= size")
+    uses = used.groupBy(F.col("doc_id").alias("id"), "repeat").agg(F.min("slot").alias("slot"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_doc"))
+    placed = rows.join(broadcast_if_small(staged(uses, "uses")), F.col("row_doc").eqNullSafe(F.col("id")))
+    return placed.repartitionByRange("slot", "id").sortWithinPartitions("slot", "id").select("row.*")

@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions and exact round trips, on small tables made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -352,9 +353,33 @@ def test_mix_reaches_its_targets(docs, rows, no_docs):
 
 
 def test_any_stretch_of_the_mix_is_near_the_weights(docs):
-    _, pieces = source_mix.mix_documents(docs.where("source is not null"), block_words=16)
+    known, pieces = source_mix.mix_documents(docs.where("source is not null"), block_words=16)
     slots = pieces.groupBy("slot").agg(F.sum("words").alias("words")).orderBy("slot").collect()
     assert all(r["words"] <= 16 for r in slots)
+    owners = dict(map(tuple, pieces.join(known, "row_id").select("slot", "source").distinct().collect()))
+    order = [owners[slot] for slot in sorted(owners)]
+    assert len(order) == len(slots)
+    share = {s: n / len(order) for s, n in Counter(order).items()}
+    assert len(share) == 3
+    for length in (64, 256):  # any so many slots in a row hold every source almost as often as the whole mix does
+        for start in range(0, len(order) - length, 7):
+            held = Counter(order[start : start + length])
+            assert all(abs(held[s] - share[s] * length) <= 2 * math.log2(length) for s in share)
+
+
+def test_mixed_documents_come_in_the_order_of_the_schedule(spark):
+    words = sentence(random.Random(8), VOCABULARY["en"], 40)
+    rows = [(i, words, "abc"[i % 3], i, -i, "x") for i in range(240)] + [(900, None, "a", 1, 2, "y"), (901, "", None, 3, 4, "z")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, _id int, _use int, first_slot string")
+    mixed = source_mix.resample(docs)
+    assert mixed.schema == docs.schema
+    found = [tuple(r) for r in mixed.collect()]
+    assert set(found) <= set(rows) and {900, 901} <= {r[0] for r in found}
+    taken = {r["doc_id"]: r for r in source_mix.words_taken(*source_mix.mix_documents(docs)).collect()}
+    uses = Counter(r[0] for r in found)
+    assert all(uses[i] == (round(r["taken"] / r["size"]) if r["size"] else 1) for i, r in taken.items())
+    slots = [taken[r[0]]["first_slot"] for r in found if r[1] and uses[r[0]] == 1]
+    assert slots == sorted(slots) and len(set(slots)) > 3
 
 
 def test_archives_return_every_page(spark, scratch):
@@ -420,6 +445,8 @@ def test_languages_of_texts_held_out(docs, no_docs):
         assert (got[r["doc_id"]]["lang_pred"], got[r["doc_id"]]["rejected"]) == ("und", True)
     kept = language_id.keep_known(docs, model)
     assert kept.schema == docs.schema and kept.count() == sum(not r["rejected"] for r in got.values())
+    signs = ["☀️", "❤️ 12", "\u0301\u0301", "\U000e0041 \U000f0000", "12:30"]
+    assert language_id.classify([*signs, "\U00020000"], model).langs[:5] == ["und"] * 5
     assert language_id.train(no_docs) is None
     assert language_id.predict(docs, None).where("lang_pred <> 'und' or score <> 0").count() == 0
 
