@@ -472,9 +472,17 @@ def stream_receipt_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/sink")
 
 
+def stream_relational_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
+    base = fresh_location(spark, "stream-relational-sales")
+    streaming.stream_relational_sales(spark, sf_dir, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{base}/sink")
+
+
 def stream_daily_store_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = fresh_location(spark, "stream-daily-totals")
-    streaming.stream_daily_store_totals(spark, sf_dir, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
+    lines = f"{base}/relational-lines"
+    streaming.stream_relational_sales(spark, sf_dir, lines, f"{base}/lines-checkpoint").awaitTermination()
+    streaming.stream_daily_store_totals(spark, sf_dir, lines, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
     return streaming.latest_totals(spark, f"{base}/sink")
 
 

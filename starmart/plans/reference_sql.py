@@ -770,6 +770,7 @@ REFERENCE_SQL = {
     "export_pivot_csv": EXPORT_PIVOT_CSV_SQL,
     "stream_document_sales": DOCUMENT_SALES_SQL,
     "stream_receipt_sales": RECEIPT_SALES_SQL,
+    "stream_relational_sales": RELATIONAL_SALES_SQL,
     "customer_address_on_date": CUSTOMER_ADDRESS_ON_DATE_SQL,
     "sales_by_city": SALES_BY_CITY_SQL,
     "basket_size_by_store": BASKET_SIZE_BY_STORE_SQL,

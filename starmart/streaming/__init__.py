@@ -10,6 +10,7 @@ from starmart.streaming.sales import (
     stream_daily_store_totals,
     stream_document_sales,
     stream_receipt_sales,
+    stream_relational_sales,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "stream_daily_store_totals",
     "stream_document_sales",
     "stream_receipt_sales",
+    "stream_relational_sales",
 ]
