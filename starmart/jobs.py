@@ -31,7 +31,7 @@ from starmart.functions import (
     year_label,
 )
 from starmart import streaming
-from starmart.plans import approx, conform, cube, dimensions, facts, geography, prepare, reports
+from starmart.plans import approx, conform, cube, cube_totals, dimensions, facts, geography, prepare, reports
 from starmart.plans import mart as mart_plan
 from starmart.session import fresh_location
 from starmart.sources import export_csv, read_order_documents, read_source_table, read_sources, write_documents
@@ -302,6 +302,10 @@ def rollup_day_with_total(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cube.rollup_time(mart_for(spark, sf_dir), "day")
 
 
+def sales_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return cube_totals.sales_cube(mart_for(spark, sf_dir))
+
+
 def rollup_material(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cube.rollup_material(mart_for(spark, sf_dir))
 

@@ -222,12 +222,12 @@ def _labelled(mart: Mart, dims: Sequence[str], sales: DataFrame | None = None, *
     for d in dims:
         if d in MEMBER_DIMENSIONS:
             keys.append(F.col(MEMBER_DIMENSIONS[d].fk))
-        elif d == "year":
-            keys.append(F.col("sale_year").alias("_k_year"))
         elif d == "month":
-            keys.extend([F.col("sale_year").alias("_k_year"), F.month("sale_date").alias("_k_month")])
-        else:
+            keys.append(F.month("sale_date").alias("_k_month"))
+        elif d != "year":
             raise ValueError(f"unknown dimension {d!r}")
+    if {"year", "month"} & set(dims):
+        keys.append(F.col("sale_year").alias("_k_year"))
     pre = s.groupBy(*keys).agg(total_sales().alias("_total"), **{k: v for k, v in extra.items()})
     tables = mart.tables()
     labels: list[Column] = []

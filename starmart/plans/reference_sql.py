@@ -8,6 +8,8 @@ Each constant is one complete statement named after what it computes.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 # Text rules, as SQL fragments over a column expression.
 _LEADING_INT = r"'^\s*([+-]?[0-9]+)'"
 _LEADING_DECIMAL = r"'^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))'"
@@ -698,6 +700,25 @@ BASKET_SIZE_BY_STORE_SQL = with_tables(
 )
 
 # Query name -> reference SQL, for the queries whose result the SQL states exactly.
+# Totals by every choice of store, document type and product, over all time, by year and by month.
+_TIMES = (("", "NULL"), ("year", "strftime(s.sale_date, '%Y')"), ("month", "strftime(s.sale_date, '%m/%Y')"))
+SALES_CUBE_SQL = with_tables(
+    "\nUNION ALL\n".join(
+        f"""SELECT '{','.join(x for x in (*names, time) if x)}' AS grouping,
+                   {'st.name' if 'store' in names else 'NULL'} AS store,
+                   {'t.name' if 'document_type' in names else 'NULL'} AS document_type,
+                   {'p.name' if 'product' in names else 'NULL'} AS product,
+                   {period} AS period, CAST(sum(s.total_amount) AS DOUBLE) AS total_sales, count(*) AS lines
+            FROM sales s JOIN d_stores st ON st.id = s.store_id JOIN d_document_types t ON t.id = s.document_type_id
+                 JOIN d_products p ON p.id = s.product_id
+            GROUP BY 1, 2, 3, 4, 5"""
+        for n in range(4)
+        for names in combinations(("store", "document_type", "product"), n)
+        for time, period in _TIMES
+    ),
+    *_MART,
+)
+
 REFERENCE_SQL = {
     "dim_date": DIM_DATE_SQL,
     "dim_store": DIM_STORE_SQL,
@@ -734,6 +755,7 @@ REFERENCE_SQL = {
     "customers_by_source_overlap": CUSTOMERS_BY_SOURCE_OVERLAP_SQL,
     "rollup_month_with_total": ROLLUP_MONTH_WITH_TOTAL_SQL,
     "rollup_day_with_total": ROLLUP_DAY_WITH_TOTAL_SQL,
+    "sales_cube": SALES_CUBE_SQL,
     "rollup_material": ROLLUP_MATERIAL_SQL,
     "rollup_location": ROLLUP_LOCATION_SQL,
     "material_share": MATERIAL_SHARE_SQL,
