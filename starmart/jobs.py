@@ -31,7 +31,21 @@ from starmart.functions import (
     year_label,
 )
 from starmart import streaming
-from starmart.plans import approx, conform, cube, cube_totals, dimensions, facts, geography, prepare, reports
+from starmart.plans import (
+    approx,
+    baskets,
+    conform,
+    cube,
+    cube_totals,
+    demand,
+    dimensions,
+    facts,
+    geography,
+    prepare,
+    quarantine,
+    reports,
+    retention,
+)
 from starmart.plans import mart as mart_plan
 from starmart.session import fresh_location
 from starmart.sources import export_csv, read_order_documents, read_source_table, read_sources, write_documents
@@ -208,6 +222,10 @@ def build_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mart_plan.control_counts(mart)
 
 
+def build_mart_with_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quarantine.build_mart_with_quarantine(spark, read_sources(spark, sf_dir), fresh_location(spark, "mart"))
+
+
 def load_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mart_plan.read_load_counts(spark, mart_location(spark, sf_dir))
 
@@ -505,3 +523,18 @@ def sales_by_city(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def basket_size_by_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     return geography.basket_size_by_store(mart_for(spark, sf_dir))
+
+
+def products_bought_together(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return baskets.products_bought_together(mart_for(spark, sf_dir))
+
+
+def customer_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return retention.customer_retention(mart_for(spark, sf_dir))
+
+
+FORECAST_START = dt.date(2025, 12, 4)
+
+
+def forecast_product_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return demand.forecast_product_demand(mart_for(spark, sf_dir), FORECAST_START)

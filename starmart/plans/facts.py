@@ -130,13 +130,14 @@ def receipt_sales(receipt: DataFrame) -> DataFrame:
 def receipt_documents(receipt: DataFrame) -> DataFrame:
     """Till documents: all rows of one customer on one day, adjacent or not.
 
-    (sale_date, nif, first_sale_id, lines). Partial aggregation before the
-    shuffle keeps a busy walk-in customer from piling up in one task.
+    (sale_date, nif, first_sale_id, lines). A row without a valid date or NIF
+    stops the job. Partial aggregation before the shuffle keeps a busy walk-in
+    customer from piling up in one task.
     """
     return (
         receipt.select(
-            parse_sale_date("sale_date").alias("sale_date"),
-            parse_int("customer_nif").alias("nif"),
+            _fail_if_null(parse_sale_date("sale_date"), "till line with a bad sale_date").alias("sale_date"),
+            _fail_if_null(parse_int("customer_nif"), "till line with a bad customer_nif").alias("nif"),
             F.col("sale_id").try_cast("bigint").alias("_sale_no"),
         )
         .groupBy("sale_date", "nif")

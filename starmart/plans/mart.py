@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, fields
 from functools import reduce
 
@@ -260,11 +260,17 @@ def build_mart(
     src: Sources,
     location: str,
     load_ts: dt.datetime = config.DEFAULT_LOAD_TS,
+    *,
+    checks: Sequence[str] = ("unique_key", "reference", "column"),
+    beside: Mapping[str, DataFrame] | None = None,
+    before_publishing: Callable[[Mart], None] | None = None,
 ) -> Mart:
     """Run the whole load into a fresh run folder below `location` and publish it.
 
     Raises LoadError, publishing nothing, when a source value fails to parse,
-    a key fails to resolve or an integrity check reports anything.
+    a key fails to resolve or one of the integrity `checks` reports anything.
+    Tables in `beside` are written next to the mart's own under their names.
+    `before_publishing` sees the finished mart and stops the load by raising.
     """
     problems = _first_rows(validate_sources(src))
     if problems:
@@ -315,12 +321,16 @@ def build_mart(
     _write(sales, f"{run}/sales", partition_by="sale_year")
 
     mart = read_tables(spark, run)
-    found = _first_rows(integrity_problems(mart))
+    found = _first_rows(integrity_problems(mart).where(F.col("check").isin(list(checks))))
     if found:
         raise LoadError(f"integrity checks failed: {found}")
 
     counts = control_counts(mart).unionByName(winner_counts(members, winners))
     _write(counts.coalesce(1), f"{run}/_load_counts")
+    for name, table in (beside or {}).items():
+        _write(table, f"{run}/{name}")
+    if before_publishing:
+        before_publishing(mart)
     _delete_own_folder(spark, stage)
 
     publish(spark, location, Published(run))

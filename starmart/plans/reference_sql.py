@@ -242,7 +242,10 @@ _DEPENDS: dict[str, tuple[str, ...]] = {
 
 
 def with_tables(select: str, *needs: str) -> str:
-    """One statement: the derived tables `needs` (and what they depend on) as CTEs, then `select`."""
+    """One statement: the derived tables `needs` (and what they depend on) as CTEs, then `select`.
+
+    A `select` that starts with a comma goes on with tables of its own.
+    """
     order: list[str] = []
 
     def visit(name: str) -> None:
@@ -257,7 +260,8 @@ def with_tables(select: str, *needs: str) -> str:
     if not order:
         return select.strip()
     ctes = ",\n".join(f"{name} AS ({_CTES[name]}\n)" for name in order)
-    return f"WITH {ctes}\n{select.strip()}"
+    separator = "" if select.startswith(",") else "\n"
+    return f"WITH {ctes}{separator}{select.strip()}"
 
 
 _MART = ("sales", "d_dates", "d_stores", "d_document_types", "d_customers", "d_products", "d_customer_addresses")
@@ -700,6 +704,55 @@ BASKET_SIZE_BY_STORE_SQL = with_tables(
 )
 
 # Query name -> reference SQL, for the queries whose result the SQL states exactly.
+# Rules between products that one in a thousand baskets hold together.
+PRODUCTS_BOUGHT_TOGETHER_SQL = with_tables(
+    """, held AS (SELECT DISTINCT document_num, sku FROM sales s JOIN d_products p ON p.id = s.product_id),
+       everything AS (SELECT count(DISTINCT document_num) AS n FROM held),
+       alone AS (SELECT sku, count(*) AS n FROM held GROUP BY ALL),
+       pairs AS (SELECT a.sku, b.sku AS other_sku, count(*) AS baskets
+                 FROM held a JOIN held b ON a.document_num = b.document_num AND a.sku <> b.sku GROUP BY ALL)
+       SELECT pairs.sku, other_sku, baskets, baskets / e.n AS support, baskets / a.n AS confidence,
+              (baskets / a.n) / (b.n / e.n) AS lift
+       FROM pairs JOIN alone a ON a.sku = pairs.sku JOIN alone b ON b.sku = other_sku, everything e
+       WHERE baskets * 1000 >= e.n""",
+    "sales",
+)
+
+# Customers and sales by month of first purchase and months since.
+CUSTOMER_RETENTION_SQL = with_tables(
+    """, firsts AS (SELECT customer_id, date_trunc('month', min(sale_date)) AS first FROM sales GROUP BY ALL),
+       found AS (SELECT first, CAST(date_diff('month', first, date_trunc('month', sale_date)) AS INTEGER) AS months_since,
+                        count(DISTINCT customer_id) AS customers, CAST(sum(total_amount) AS DOUBLE) AS total_sales
+                 FROM sales JOIN firsts USING (customer_id) GROUP BY ALL)
+       SELECT strftime(f.first, '%m/%Y') AS cohort, f.months_since, f.customers, f.customers / w.customers AS retention,
+              f.total_sales
+       FROM found f JOIN found w ON w.first = f.first AND w.months_since = 0""",
+    "sales",
+)
+
+# Every line of the three stores with its problems; a bad line has no values.
+_LINE_PROBLEMS = """nullif(concat_ws(',',
+    CASE WHEN sale_date IS NULL THEN 'bad_date' END,
+    CASE WHEN document_type_id IS NULL THEN 'bad_document_type' END,
+    CASE WHEN nif IS NULL THEN 'bad_nif' END,
+    CASE WHEN unit_price IS NULL THEN 'bad_price' END,
+    CASE WHEN TRY_CAST(quantity AS SMALLINT) IS NULL THEN 'bad_quantity' END,
+    CASE WHEN sku IS NULL OR length(sku) > 64 OR (store_id = 3 AND sku = '') THEN 'bad_sku' END), '')"""
+_LINE_VALUES = ("sale_date", "nif", "sku", "document_type_id", "quantity", "unit_price", "total_amount")
+CHECKED_LINES_SQL = with_tables(
+    f"""SELECT store_id, line_ref, problems,
+               {', '.join(f"CASE WHEN problems IS NULL THEN {c} END AS {c}" for c in _LINE_VALUES)}
+        FROM (SELECT *, {_LINE_PROBLEMS} AS problems FROM (
+            SELECT CAST(item_id AS VARCHAR) AS line_ref, store_id, {', '.join(_LINE_VALUES)} FROM rel_lines
+            UNION ALL
+            SELECT doc_id || '#' || pos, store_id, {', '.join(_LINE_VALUES)} FROM doc_lines
+            UNION ALL
+            SELECT sale_id, store_id, {', '.join(_LINE_VALUES)} FROM till_lines))""",
+    "rel_lines",
+    "doc_lines",
+    "till_lines",
+)
+
 # Totals by every choice of store, document type and product, over all time, by year and by month.
 _TIMES = (("", "NULL"), ("year", "strftime(s.sale_date, '%Y')"), ("month", "strftime(s.sale_date, '%m/%Y')"))
 SALES_CUBE_SQL = with_tables(
@@ -756,6 +809,9 @@ REFERENCE_SQL = {
     "rollup_month_with_total": ROLLUP_MONTH_WITH_TOTAL_SQL,
     "rollup_day_with_total": ROLLUP_DAY_WITH_TOTAL_SQL,
     "sales_cube": SALES_CUBE_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "customer_retention": CUSTOMER_RETENTION_SQL,
+    "build_mart_with_quarantine": CHECKED_LINES_SQL,
     "rollup_material": ROLLUP_MATERIAL_SQL,
     "rollup_location": ROLLUP_LOCATION_SQL,
     "material_share": MATERIAL_SHARE_SQL,

@@ -19,6 +19,8 @@ STRICT = {
     "dim_customer_address",
     "document_sales",
     "receipt_sales",
+    "receipt_documents",
+    "number_documents",
     "date_functions",
     "date_id_bounds",
     "stream_document_sales",
@@ -31,8 +33,8 @@ MART_BASED = {n for n in ALL if n not in STRICT} - {
     "document_products",
     "dim_product",
     "relational_sales",
-    "receipt_documents",
-    "number_documents",
+    "stream_relational_sales",
+    "build_mart_with_quarantine",
     "order_lines",
     "explode_order_items",
     "type_receipt_lines",
