@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 18
 SLICE_TEXTS = 512
 SPACE, LETTER, NUMBER, MARK, OTHER = range(5)
 _SPACES = (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
