@@ -11,6 +11,7 @@ order.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -181,7 +182,7 @@ def _typed(df: DataFrame, table: str) -> DataFrame:
 
 # Tables to which increments add rows.
 GROWING_TABLES = ("d_dates", "d_customers", "d_customer_addresses", "d_products", "sales")
-POINTER = "run string, increments array<string>, batches array<string>, published_at bigint"
+POINTER = "run string, increments array<string>, batches array<string>, documents bigint"
 
 
 def _write(df: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -212,28 +213,52 @@ def read_tables(spark: SparkSession, run: str, increments: Sequence[str] = ()) -
 
 @dataclass(frozen=True)
 class Published:
-    """What readers see: a full load's folder, then one folder and one batch id for each increment since."""
+    """What readers see: a full load's folder, the folders that later increments add, and the ids of their batches.
+
+    `documents` is how many document numbers were given out, and `version` how
+    many states were published before this one.
+    """
 
     run: str
     increments: tuple[str, ...] = ()
     batches: tuple[str, ...] = ()
+    documents: int = 0
+    version: int = 0
+
+
+def _versions(spark: SparkSession, location: str) -> list[tuple[int, str]]:
+    """Numbers and paths of the published states, the latest first."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/_published")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = [f.getPath() for f in fs.listStatus(root)] if fs.exists(root) else []
+    return sorted(((int(f.getName().split(".")[0]), f.toString()) for f in files), reverse=True)
 
 
 def published(spark: SparkSession, location: str) -> Published:
     """The latest published state below a mart location."""
-    pointers = spark.read.schema(POINTER).json(f"{location.rstrip('/')}/_published/*")
-    latest = pointers.orderBy(F.desc("published_at"), F.desc("run"), F.desc(F.size("batches"))).first()
-    if latest is None:
-        raise LoadError(f"no published mart below {location}")
-    return Published(latest["run"], tuple(latest["increments"] or ()), tuple(latest["batches"] or ()))
+    for version, path in _versions(spark, location):
+        row = spark.read.schema(POINTER).json(path).first()
+        if row is not None:  # else it is being written
+            return Published(row["run"], tuple(row["increments"]), tuple(row["batches"]), row["documents"], version)
+    raise LoadError(f"no published mart below {location}")
 
 
 def publish(spark: SparkSession, location: str, state: Published) -> None:
-    """Let readers see `state`, by one small file; fails if another increment followed the same state first."""
-    name = f"{state.run.rsplit('/', 1)[-1]}-{len(state.batches)}"
-    row = (state.run, list(state.increments), list(state.batches), int(time.time() * 1000))
-    pointer = spark.createDataFrame([row], POINTER)
-    pointer.coalesce(1).write.mode("errorifexists").json(f"{location.rstrip('/')}/_published/{name}")
+    """Let readers see `state`, by one small file named for its version.
+
+    A version is given out once: of two loads that follow the same state, the
+    second to finish fails, and what it wrote stays unseen.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/_published/{state.version:012d}.json")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path):
+        raise LoadError(f"another load published version {state.version} first")
+    row = {"run": state.run, "increments": state.increments, "batches": state.batches, "documents": state.documents}
+    out = fs.create(path, False)
+    out.write(bytearray(json.dumps(row).encode()))
+    out.close()
+    if published(spark, location) != state:
+        raise LoadError(f"another load published version {state.version} at the same time")
 
 
 def new_run_folder(location: str) -> str:
@@ -331,9 +356,11 @@ def build_mart(
         _write(table, f"{run}/{name}")
     if before_publishing:
         before_publishing(mart)
+    documents = src.shop_orders.count() + src.order_docs.count() + till_docs.count()
     _delete_own_folder(spark, stage)
 
-    publish(spark, location, Published(run))
+    version = max((v for v, _ in _versions(spark, location)), default=-1) + 1
+    publish(spark, location, Published(run, documents=documents, version=version))
     return mart
 
 

@@ -5,8 +5,11 @@ import dataclasses
 import pytest
 from pyspark.sql import functions as F
 
-from starmart import config
+from golden import N1, N3, golden_sources, ts
+
+from starmart import config, schemas
 from starmart.plans import mart as mart_plan
+from starmart.plans.compaction import compact_mart
 from starmart.plans.incremental import incremental_load
 from starmart.sources import read_sources
 
@@ -37,3 +40,59 @@ def test_increments_take_effect_once_and_whole(spark, data_dir, scratch):
         assert grown.sales.select("document_num").distinct().count() == documents
         after = _counts(mart_plan.read_load_counts(spark, scratch))
         assert after == before | {k: before[k] + 1 for k in (("sales", None), ("sales", config.TILL_STORE))}
+
+
+def made_up(spark, src, **rows):
+    """New rows that a test invents, with the current products and customers and nothing else."""
+    kept = {"shop_products", "shop_customers"}
+    nothing = {f.name: getattr(src, f.name).limit(0) for f in dataclasses.fields(src) if f.name not in kept}
+    tables = {name: spark.createDataFrame(held, schemas.SOURCE_SCHEMAS[name]) for name, held in rows.items()}
+    return dataclasses.replace(src, **(nothing | tables))
+
+
+def contents(mart):
+    return {name: sorted(map(str, df.collect())) for name, df in mart.tables().items()}
+
+
+def test_increments_and_compaction_take_turns(spark, scratch):
+    src = golden_sources(spark)
+    mart_plan.build_mart(spark, src, scratch)
+    orders = {n: [(n, ts(f"2025-0{n}-02"), N1, 1)] for n in (4, 5, 6)}
+    items = {n: [(n * 10, n, 1, n)] for n in orders}
+    address = [(9, "Rua C", "Lisboa", "1000-001", ts("2025-05-05"), N3)]  # an order document brought it before
+    parts = [
+        made_up(spark, src, shop_orders=orders[4], shop_order_items=items[4]),
+        made_up(spark, src, shop_orders=orders[5], shop_order_items=items[5], shop_addresses=address),
+        made_up(spark, src, shop_orders=orders[6], shop_order_items=items[6]),
+    ]
+    for nth, part in enumerate(parts[:2]):
+        incremental_load(spark, scratch, part, f"part {nth}")
+    reader = mart_plan.read_mart(spark, scratch)
+    before = contents(reader)
+    assert sum("Rua C" in row for row in before["d_customer_addresses"]) == 2
+
+    found = {(r["table_name"], r["sale_year"]): r for r in compact_mart(spark, scratch).collect()}
+    assert (found["sales", 2025]["files_before"], found["sales", 2025]["files_after"]) == (3, 1)
+    compacted = mart_plan.published(spark, scratch)
+    assert compacted.increments == () and contents(mart_plan.read_mart(spark, scratch)) == before == contents(reader)
+    again = compact_mart(spark, scratch).collect()
+    assert all(r["files_before"] == r["files_after"] == 1 for r in again) and mart_plan.published(spark, scratch) == compacted
+
+    incremental_load(spark, scratch, parts[0], "part 0")  # its batch is known
+    assert mart_plan.published(spark, scratch) == compacted
+    grown = incremental_load(spark, scratch, parts[2], "part 2")
+    sales = grown.sales.orderBy("id").collect()
+    assert [r["id"] for r in sales] == list(range(1, 14))
+    numbers = [r["document_num"] for r in sales[-3:]]
+    assert numbers == [numbers[0], numbers[0] + 1, numbers[0] + 2] and numbers[0] > max(r["document_num"] for r in sales[:-3])
+
+
+def test_of_two_loads_after_one_state_the_second_fails(spark, scratch):
+    src = golden_sources(spark)
+    mart_plan.build_mart(spark, src, scratch)
+    state = mart_plan.published(spark, scratch)
+    following = dataclasses.replace(state, batches=("one",), version=state.version + 1)
+    mart_plan.publish(spark, scratch, following)
+    with pytest.raises(mart_plan.LoadError, match="first"):
+        mart_plan.publish(spark, scratch, dataclasses.replace(following, batches=("two",)))
+    assert mart_plan.published(spark, scratch) == following
