@@ -65,6 +65,8 @@ def assign_consecutive_ids(
         offsets.append((part, total))
         total += rows
     small = df.sparkSession.createDataFrame(offsets, "_part int, _offset bigint")
+    if len(offsets) > 1:  # one task for each range, where a hash would send several to one
+        ranges = ranges.repartitionById(offsets[-1][0] + 1, F.col("_part"))
     earlier = Window.partitionBy("_part").orderBy(*[_col(c) for c in order_by])
     before = F.sum(size).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     ranked = ranges.withColumn("_before", F.coalesce(before, F.lit(0))).join(F.broadcast(small), "_part")

@@ -50,17 +50,23 @@ def explode_order_items(docs: DataFrame) -> DataFrame:
     )
 
 
-def order_lines(orders: DataFrame, items: DataFrame, products: DataFrame, order_extra: tuple[str, ...] = ()) -> DataFrame:
+def order_lines(
+    orders: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    order_extra: tuple[str, ...] = (),
+    product_extra: tuple[str, ...] = (),
+) -> DataFrame:
     """Relational orders joined with their items and each product's SKU and current price.
 
     Inner equi-joins: items without their order or product give no row.
-    `order_extra` names further order columns to carry along.
+    `order_extra` and `product_extra` name further columns to carry along.
     """
     o = orders.select(
         F.col("id").alias("order_id"), "created_at", "customer_nif", "document_type_id", *order_extra
     )
     i = items.select(F.col("id").alias("item_id"), "quantity", "product_id", "order_id")
-    p = products.select(F.col("id").alias("product_id"), "sku", "price")
+    p = products.select(F.col("id").alias("product_id"), "sku", "price", *product_extra)
     return (
         i.join(o, "order_id")
         .join(p, "product_id")
@@ -75,6 +81,7 @@ def order_lines(orders: DataFrame, items: DataFrame, products: DataFrame, order_
             "sku",
             "price",
             *order_extra,
+            *product_extra,
         )
     )
 

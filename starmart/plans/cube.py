@@ -41,6 +41,8 @@ MEMBER_DIMENSIONS = {
     "document_type": Dimension("document_type", "d_document_types", "document_type_id"),
 }
 TIME_DIMENSIONS = ("year", "month")
+# Members of one name whose ids a filter lists.
+LISTED_MEMBERS = 500
 PIVOT_DIMENSIONS = ("store", "product", "document_type", "month", "year")
 
 
@@ -88,7 +90,9 @@ def filter_members(mart: Mart, members: Sequence[tuple[str, object]], sales: Dat
     """Fact lines matching every (dimension, value) pair; values compare exactly.
 
     Names are matched case-sensitively against the dimension's label, so all
-    namesake members match. A dimension may appear once only.
+    namesake members match. A dimension may appear once only. Up to
+    LISTED_MEMBERS ids are looked up first and become part of the scan's filter,
+    so that files and row groups without them are skipped; more are joined.
     """
     names = [d for d, _ in members]
     if len(set(names)) != len(names):
@@ -101,7 +105,11 @@ def filter_members(mart: Mart, members: Sequence[tuple[str, object]], sales: Dat
         elif dim in MEMBER_DIMENSIONS:
             d = MEMBER_DIMENSIONS[dim]
             ids = tables[d.table].where(F.col(d.label) == F.lit(value)).select(F.col("id").alias(d.fk))
-            out = out.join(broadcast_if_small(ids), d.fk, "left_semi")  # few ids: the fact stays where it is
+            few = [r[0] for r in ids.limit(LISTED_MEMBERS + 1).collect()]
+            if len(few) <= LISTED_MEMBERS:
+                out = out.where(F.col(d.fk).isin(few))
+            else:
+                out = out.join(broadcast_if_small(ids), d.fk, "left_semi")  # the fact stays where it is
         else:
             raise ValueError(f"unknown dimension {dim!r}")
     return out

@@ -22,6 +22,7 @@ from starmart.operators import (
     union_distinct,
 )
 from starmart.plans.conform import _fail_if_null, conform_customers, conform_products, explode_order_items
+from starmart.session import staged
 from starmart.sources import Sources
 
 PRECEDENCE = ("store_id", "_ord_num", "_ord_txt")
@@ -89,12 +90,13 @@ def email_rewrites(winners: DataFrame) -> DataFrame:
     The first holder by (store, source order) keeps an address; every later
     holder gets local+nif@host. Matching is exact and case-sensitive, null
     e-mails never collide and rewritten addresses are not checked again.
-    The first holder is found with a map-side-combined aggregation, so a hot
-    address does not pile up in one task.
+    The first holder is found with a map-side-combined aggregation. It is
+    written before the join, so that Spark can split the holders of a hot
+    address (its skew join needs a shuffle right below both sides).
     """
     order = F.struct(*[F.col(c) for c in PRECEDENCE])
     holders = winners.where(F.col("email").isNotNull())
-    first = holders.groupBy("email").agg(F.min(order).alias("_first"))
+    first = staged(holders.groupBy("email").agg(F.min(order).alias("_first")), "first-holders")
     later = holders.join(first, "email").where(order != F.col("_first"))
     return later.select("nif", F.col("email").alias("original_email"), tag_email("email", "nif").alias("email"))
 

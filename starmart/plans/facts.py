@@ -1,13 +1,13 @@
 """Sales fact builders: one line per sold item of the three stores.
 
 Each store's lines carry natural keys (date, NIF, SKU) and their source
-order; fact_sales resolves the keys once against the dimensions, attaches
-document numbers and numbers the lines.
+order; fact_lines resolves the keys against the dimensions and attaches
+document numbers, and number_fact_lines numbers the lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart import config
@@ -39,10 +39,14 @@ def _amount(quantity, unit_price):
 
 
 def relational_sales(
-    orders: DataFrame, items: DataFrame, products: DataFrame, order_extra: tuple[str, ...] = ()
+    orders: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    order_extra: tuple[str, ...] = (),
+    product_extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Store-1 lines priced at the product's current price; lines missing their order or product give none."""
-    lines = order_lines(orders, items, products, order_extra)
+    lines = order_lines(orders, items, products, order_extra, product_extra)
     unit_price = round_money("price")
     return lines.select(
         "order_id",
@@ -56,6 +60,7 @@ def relational_sales(
         _amount(F.col("quantity"), unit_price).alias("total_amount"),
         F.lit(config.RELATIONAL_STORE).cast("smallint").alias("store_id"),
         *order_extra,
+        *product_extra,
     )
 
 
@@ -208,13 +213,27 @@ def number_documents(src: Sources, first: int = config.FIRST_DOCUMENT_NUMBER) ->
     )
 
 
+def _resolve_header(headers: DataFrame, day: Column, nif: Column, dates: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add date_id and customer_id to orders, order documents or till documents."""
+    keyed = headers.withColumn("_day", day).withColumn("_nif", nif)
+    dated = resolve_key(keyed, dates, ["_day"], "date_id", dim_keys=["date"])
+    return resolve_key(dated, customers, ["_nif"], "customer_id", dim_keys=["nif"]).drop("_day", "_nif")
+
+
 def fact_lines(
     src: Sources,
+    dates: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
     first_document: int = config.FIRST_DOCUMENT_NUMBER,
     till_docs: DataFrame | None = None,
     known_till: DataFrame | None = None,
 ) -> DataFrame:
-    """All lines of the three stores with document numbers and source order, keys still natural.
+    """All lines of the three stores with document numbers, surrogate keys and source order.
+
+    Days and customers are looked up for the documents and relational products
+    for the product list, before the far more numerous lines join them. Keys
+    without a match stay null for the caller to report.
 
     Order columns: `_ord_num` (order id or till sale number), `_ord_txt`
     (document _id) and `_ord_pos` (item id or position). Identical till rows
@@ -223,18 +242,24 @@ def fact_lines(
     until number_fact_lines expands them.
     """
     orders, docs, till_docs = numbered_documents(src, first_document, till_docs, known_till)
-    rel = relational_sales(orders, src.shop_order_items, src.shop_products, ("document_num",))
+    header = ("document_num", "date_id", "customer_id")
+    orders = _resolve_header(orders, F.to_date("created_at"), F.col("customer_nif"), dates, customers)
+    docs = _resolve_header(docs, parse_iso_date("date"), F.col("customer.nif"), dates, customers)
+    till_docs = _resolve_header(till_docs, F.col("sale_date"), F.col("nif"), dates, customers)
+    shop_products = resolve_key(src.shop_products, products, ["sku"], "_mart_product", dim_keys=["sku"])
+    rel = relational_sales(orders, src.shop_order_items, shop_products, header, ("_mart_product",))
     rel = rel.select(
         *LINE_COLUMNS,
-        "document_num",
+        *header,
+        F.col("_mart_product").alias("product_id"),
         F.col("order_id").alias("_ord_num"),
         F.lit(None).cast("string").alias("_ord_txt"),
         F.col("item_id").alias("_ord_pos"),
         F.lit(1).cast("bigint").alias("_copies"),
     )
-    doc = _document_lines(docs, "document_num").select(
+    doc = _document_lines(docs, *header).select(
         *LINE_COLUMNS,
-        "document_num",
+        *header,
         F.lit(None).cast("bigint").alias("_ord_num"),
         F.col("doc_id").alias("_ord_txt"),
         F.col("pos").cast("bigint").alias("_ord_pos"),
@@ -242,25 +267,17 @@ def fact_lines(
     )
     typed = receipt_lines(src.receipt_export)
     till = typed.groupBy(*typed.columns).agg(F.count(F.lit(1)).alias("_copies")).join(
-        till_docs.select("sale_date", "nif", "document_num"), ["sale_date", "nif"], "left"
+        till_docs.select("sale_date", "nif", *header), ["sale_date", "nif"], "left"
     )
     till = till.select(
         *LINE_COLUMNS,
-        "document_num",
+        *header,
         F.col("_sale_no").alias("_ord_num"),
         F.lit(None).cast("string").alias("_ord_txt"),
         F.lit(None).cast("bigint").alias("_ord_pos"),
         "_copies",
     )
-    return union_sources(rel, doc, till)
-
-
-def resolve_fact_keys(lines: DataFrame, dates: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Swap date, NIF and SKU for surrogate ids (left joins; misses stay null for the gate)."""
-    out = resolve_key(lines, dates, ["sale_date"], "date_id", dim_keys=["date"])
-    out = resolve_key(out, customers, ["nif"], "customer_id", dim_keys=["nif"])
-    out = resolve_key(out, products, ["sku"], "product_id", dim_keys=["sku"])
-    return out
+    return union_sources(rel, resolve_key(union_sources(doc, till), products, ["sku"], "product_id", dim_keys=["sku"]))
 
 
 FACT_KEY_CHECKS = {

@@ -47,7 +47,6 @@ from starmart.plans.facts import (
     fact_lines,
     number_fact_lines,
     receipt_documents,
-    resolve_fact_keys,
 )
 from starmart.sources import Sources, write_table
 
@@ -185,8 +184,12 @@ GROWING_TABLES = ("d_dates", "d_customers", "d_customer_addresses", "d_products"
 POINTER = "run string, increments array<string>, batches array<string>, documents bigint"
 
 
+# Columns of the sales by whose single values slices filter.
+SLICED = ("customer_id", "product_id")
+
+
 def _write(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    write_table(df, path, partition_by=partition_by)
+    write_table(df, path, partition_by=partition_by, bloom_filters=SLICED if partition_by else ())
 
 
 def _first_rows(df: DataFrame, n: int = 20) -> list:
@@ -326,7 +329,7 @@ def build_mart(
     d_products = spark.read.parquet(f"{run}/d_products")
 
     till_docs = staged(receipt_documents(src.receipt_export), "till_documents")
-    lines = resolve_fact_keys(fact_lines(src, till_docs=till_docs), d_dates, d_customers, d_products)
+    lines = fact_lines(src, d_dates, d_customers, d_products, till_docs=till_docs)
     staged_lines = staged(lines, "sales_lines")
     misses = _first_rows(unresolved_keys(staged_lines, FACT_KEY_CHECKS))
     if misses:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -89,15 +91,20 @@ def write_table(
     *,
     partition_by: str | list[str] | None = None,
     sort_within: list[str] | None = None,
+    bloom_filters: Sequence[str] = (),
     mode: str = "errorifexists",
 ) -> None:
     """Write a table as Parquet, optionally partitioned and sorted within files.
 
     Sorting within files keeps Parquet row-group statistics tight for the
-    sort columns, so range filters on them skip row groups.
+    sort columns, so range filters on them skip row groups. Bloom filters do
+    the same for filters on single values of columns that are spread over the files.
     """
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
     w = out.write.mode(mode)
+    for column in bloom_filters:
+        w = w.option(f"parquet.bloom.filter.enabled#{column}", True)
+        w = w.option(f"parquet.bloom.filter.adaptive.enabled#{column}", True)
     if partition_by:
         w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     w.parquet(path)

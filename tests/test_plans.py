@@ -72,7 +72,7 @@ def test_numbering_never_funnels_rows_through_one_partition(spark, data_dir, scr
     location = f"{data_dir}/sf0.001"
     mart = jobs.mart_for(spark, location)
     src = read_sources(spark, location)
-    lines = facts.resolve_fact_keys(facts.fact_lines(src), mart.d_dates, mart.d_customers, mart.d_products)
+    lines = facts.fact_lines(src, mart.d_dates, mart.d_customers, mart.d_products)
     lines.write.parquet(f"{scratch}/lines")
     staged = spark.read.parquet(f"{scratch}/lines")
     for df in (facts.number_fact_lines(staged), dimensions.dim_customer(src), dimensions.dim_product(src)):

@@ -2,8 +2,19 @@
 
 import json
 
+import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+
 from starmart import schemas
-from starmart.sources import export_csv, read_catalog, read_order_documents, read_sales_csv, write_documents
+from starmart.sources import (
+    export_csv,
+    read_catalog,
+    read_order_documents,
+    read_sales_csv,
+    write_documents,
+    write_table,
+)
 
 
 def test_csv_reads_by_name_and_keeps_awkward_fields(spark, scratch):
@@ -63,3 +74,32 @@ def test_exported_csv_keeps_spaces_around_values(spark, scratch):
     rows = [(" a ", "x"), ("b ", " y")]
     export_csv(spark.createDataFrame(rows, "p string, q string"), f"{scratch}/spaces")
     assert sorted(map(tuple, spark.read.option("header", True).csv(f"{scratch}/spaces").collect())) == sorted(rows)
+
+
+def test_filters_on_single_values_skip_row_groups(spark, scratch):
+    """Values spread over all row groups are found by the Bloom filters alone."""
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set("parquet.block.size", str(1 << 18))
+    try:
+        rows = spark.range(0, 400_000, 1, 1).select("id", F.pmod(F.xxhash64("id"), F.lit(200_000)).alias("customer_id"))
+        write_table(rows, f"{scratch}/sales", bloom_filters=["customer_id"])
+    finally:
+        settings.unset("parquet.block.size")
+    found = spark.read.parquet(f"{scratch}/sales").where("customer_id = 4711")
+    assert found.collect() == rows.where("customer_id = 4711").collect()
+
+    def scanned(plan):
+        own = plan.metrics().apply("numOutputRows").value() if "Scan" in plan.nodeName() else 0
+        return own + sum(scanned(plan.children().apply(i)) for i in range(plan.children().size()))
+
+    assert scanned(found._jdf.queryExecution().executedPlan()) < 200_000
+
+
+def test_a_table_is_replaced_only_on_demand(spark, scratch):
+    path = f"{scratch}/table"
+    write_table(spark.range(100).withColumn("part", F.col("id") % 3), path, partition_by="part")
+    with pytest.raises(AnalysisException):
+        write_table(spark.range(5), path)
+    assert spark.read.parquet(path).count() == 100
+    write_table(spark.range(5).withColumn("part", F.lit(9)), path, partition_by="part", mode="overwrite")
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [(i, 9) for i in range(5)]
