@@ -44,7 +44,9 @@ from starmart.plans import (
     prepare,
     quarantine,
     reports,
+    restatement,
     retention,
+    returning,
 )
 from starmart.plans import mart as mart_plan
 from starmart.session import fresh_location
@@ -538,3 +540,15 @@ FORECAST_START = dt.date(2025, 12, 4)
 
 def forecast_product_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     return demand.forecast_product_demand(mart_for(spark, sf_dir), FORECAST_START)
+
+
+def restate_closed_months(spark: SparkSession, sf_dir: str) -> DataFrame:
+    arrivals = [read_source_table(spark, sf_dir, name) for name in ("order_arrivals", "receipt_arrivals")]
+    return restatement.restate_closed_months(restatement.arrived_lines(read_sources(spark, sf_dir), *arrivals))
+
+
+RETURN_WINDOW_START = dt.date(2025, 10, 3)
+
+
+def predict_customer_return(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return returning.predict_customer_return(mart_for(spark, sf_dir), RETURN_WINDOW_START)

@@ -718,6 +718,31 @@ PRODUCTS_BOUGHT_TOGETHER_SQL = with_tables(
     "sales",
 )
 
+# Sales by month and by how many months late they arrived.
+RESTATED_MONTHS_SQL = with_tables(
+    """, arrived AS (
+           SELECT store_id, sale_date, total_amount, arrived_at FROM rel_lines LEFT JOIN order_arrivals USING (order_id)
+           UNION ALL
+           SELECT store_id, sale_date, total_amount,
+                  make_timestamp(CAST('0x' || substr(doc_id, 1, 8) AS BIGINT) * 1000000) FROM doc_lines
+           UNION ALL
+           SELECT store_id, sale_date, total_amount, arrived_at FROM till_lines LEFT JOIN receipt_arrivals USING (sale_id)),
+       added AS (
+           SELECT store_id, date_trunc('month', sale_date) AS m,
+                  CAST(greatest(0, coalesce(date_diff('month', date_trunc('month', sale_date), date_trunc('month', arrived_at)), 0))
+                       AS INTEGER) AS months_late,
+                  count(*) AS lines, sum(total_amount) AS added
+           FROM arrived GROUP BY ALL)
+       SELECT store_id, strftime(m, '%m/%Y') AS month, months_late, lines, CAST(added AS DOUBLE) AS added_sales,
+              CAST(sum(added) OVER upto AS DOUBLE) AS reported_sales,
+              CAST(sum(added) OVER upto AS DOUBLE) / nullif(CAST(sum(added) OVER (PARTITION BY store_id, m) AS DOUBLE), 0)
+                  AS completeness
+       FROM added WINDOW upto AS (PARTITION BY store_id, m ORDER BY months_late)""",
+    "rel_lines",
+    "doc_lines",
+    "till_lines",
+)
+
 # Customers and sales by month of first purchase and months since.
 CUSTOMER_RETENTION_SQL = with_tables(
     """, firsts AS (SELECT customer_id, date_trunc('month', min(sale_date)) AS first FROM sales GROUP BY ALL),
@@ -811,6 +836,7 @@ REFERENCE_SQL = {
     "sales_cube": SALES_CUBE_SQL,
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "customer_retention": CUSTOMER_RETENTION_SQL,
+    "restate_closed_months": RESTATED_MONTHS_SQL,
     "build_mart_with_quarantine": CHECKED_LINES_SQL,
     "rollup_material": ROLLUP_MATERIAL_SQL,
     "rollup_location": ROLLUP_LOCATION_SQL,
@@ -868,6 +894,8 @@ SOURCE_TABLES = (
     "shop_order_items",
     "order_docs",
     "receipt_export",
+    "order_arrivals",
+    "receipt_arrivals",
     "customer_catalog",
     "product_catalog",
 )

@@ -68,6 +68,10 @@ RECEIPT_EXPORT = _schema(*[(c, S) for c in RECEIPT_COLUMNS])
 # The seed till file before enrichment: the first seven columns.
 SEED_RECEIPT_COLUMNS = RECEIPT_COLUMNS[:7]
 
+# When each order and till line reached the head office.
+ORDER_ARRIVALS = _schema(("order_id", L), ("arrived_at", TS))
+RECEIPT_ARRIVALS = _schema(("sale_id", S), ("arrived_at", TS))
+
 CUSTOMER_CATALOG = _schema(
     ("nif", L),
     ("firstName", S),
@@ -91,6 +95,8 @@ SOURCE_SCHEMAS = {
     "shop_order_items": SHOP_ORDER_ITEMS,
     "order_docs": ORDER_DOCS,
     "receipt_export": RECEIPT_EXPORT,
+    "order_arrivals": ORDER_ARRIVALS,
+    "receipt_arrivals": RECEIPT_ARRIVALS,
     "customer_catalog": CUSTOMER_CATALOG,
     "product_catalog": PRODUCT_CATALOG,
 }

@@ -12,7 +12,7 @@ from compare import compare, duckdb_over
 from pyspark.sql import functions as F
 
 from starmart import jobs
-from starmart.plans import baskets, demand, retention
+from starmart.plans import baskets, demand, retention, returning
 from starmart.plans.reference_sql import REFERENCE_SQL
 
 START = dt.date(2025, 12, 4)
@@ -23,7 +23,7 @@ def mart(spark, data_dir):
     return jobs.mart_for(spark, f"{data_dir}/sf0.001")
 
 
-@pytest.mark.parametrize("name", ["products_bought_together", "customer_retention"])
+@pytest.mark.parametrize("name", ["products_bought_together", "customer_retention", "restate_closed_months"])
 def test_larger_tables_match_reference_sql(spark, data_dir, name):
     location = f"{data_dir}/sf0.01"
     assert compare(getattr(jobs, name)(spark, location), duckdb_over(location), REFERENCE_SQL[name]) is None
@@ -104,3 +104,43 @@ def test_later_lines_change_no_forecast(mart):
     want = pytest.approx(forecasts(mart.sales.where(~later)))
     assert forecasts(mart.sales) == want and forecasts(changed) == want
     assert forecasts(mart.sales.limit(0)) == {}
+
+
+WINDOW = dt.date(2025, 10, 3)
+
+
+def test_signals_of_customers_before_each_window(spark):
+    """Purchases are made up; a window's first day belongs to it."""
+    ago = {1: [1, 1, 91, 400], 2: [0, 90], 3: [-89, 180], 4: [-90, 200], 5: [0]}
+    rows = [(c, WINDOW - dt.timedelta(n)) for c, days in ago.items() for n in set(days)]
+    found = returning.customer_signals(spark.createDataFrame(rows, "customer_id int, sale_date date"), 1, WINDOW)
+    got = {(r["customer_id"], r["nth"]): ([round(np.expm1(r[s])) for s in returning.SIGNALS], r["returned"]) for r in found.collect()}
+    assert got == {
+        (1, 0): ([1, 400, 3, 2, 1], False),
+        (1, 1): ([1, 310, 2, 2, 1], True),
+        (2, 0): ([90, 90, 1, 1, 1], True),
+        (3, 0): ([180, 180, 1, 1, 0], True),
+        (3, 1): ([90, 90, 1, 1, 1], False),
+        (4, 0): ([200, 200, 1, 1, 0], False),
+        (4, 1): ([110, 110, 1, 1, 0], False),
+    }
+
+
+def test_chances_of_return_beat_the_share_that_returned(spark, data_dir):
+    mart = jobs.mart_for(spark, f"{data_dir}/sf0.01")
+    found = returning.predict_customer_return(mart, WINDOW).collect()
+    before = mart.sales.where(F.col("sale_date") < WINDOW).select("customer_id").distinct().count()
+    assert len({r["nif"] for r in found}) == len(found) == before
+    chance, outcome = np.array([(r["return_probability"], r["returned"]) for r in found], float).T
+    assert ((chance >= 0) & (chance <= 1)).all()
+    assert ((chance - outcome) ** 2).mean() < 0.97 * outcome.var()
+
+
+def test_later_purchases_change_no_chance(mart):
+    def chances(sales):
+        return {r["nif"]: r["return_probability"] for r in returning.predict_customer_return(mart, WINDOW, sales).collect()}
+
+    known = mart.sales.where(F.col("sale_date") < WINDOW)
+    assert chances(mart.sales) == pytest.approx(chances(known), abs=1e-6)
+    assert set(chances(known.where(F.col("sale_date") > WINDOW - dt.timedelta(20))).values()) == {0.5}
+    assert chances(known.limit(0)) == {}

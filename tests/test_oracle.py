@@ -26,6 +26,7 @@ STRICT = {
     "stream_document_sales",
     "stream_receipt_sales",
     "stream_daily_store_totals",
+    "restate_closed_months",
 }
 MART_BASED = {n for n in ALL if n not in STRICT} - {
     "first_seen_addresses",
