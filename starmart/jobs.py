@@ -41,12 +41,14 @@ from starmart.plans import (
     dimensions,
     facts,
     geography,
+    links,
     prepare,
     quarantine,
     reports,
     restatement,
     retention,
     returning,
+    seeding,
 )
 from starmart.plans import mart as mart_plan
 from starmart.session import fresh_location
@@ -552,3 +554,23 @@ RETURN_WINDOW_START = dt.date(2025, 10, 3)
 
 def predict_customer_return(spark: SparkSession, sf_dir: str) -> DataFrame:
     return returning.predict_customer_return(mart_for(spark, sf_dir), RETURN_WINDOW_START)
+
+
+SHOP_SEED = 11
+
+
+def seed_relational_shop(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Seed a shop from the catalogs and return its order lines with their orders."""
+    location = fresh_location(spark, "seeded-shop")
+    seeding.seed_relational_shop(
+        read_source_table(spark, sf_dir, "customer_catalog"), read_source_table(spark, sf_dir, "product_catalog"), location, SHOP_SEED
+    )
+    shop = seeding.current_shop(spark, location)
+    orders = shop["shop_orders"].withColumnRenamed("id", "order_id")
+    return shop["shop_order_items"].join(orders, "order_id").select(
+        F.col("id").alias("item_id"), "order_id", "created_at", "customer_nif", "document_type_id", "product_id", "quantity"
+    )
+
+
+def link_customer_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return links.link_customer_records(dimensions.customer_winners(read_sources(spark, sf_dir)))

@@ -5,6 +5,7 @@ consecutive surrogate keys, key resolution, integrity checks and set
 operations.
 """
 
+from starmart.operators.components import connected_components
 from starmart.operators.keys import (
     assign_consecutive_ids,
     broadcast_if_small,
@@ -30,6 +31,7 @@ __all__ = [
     "check_columns",
     "check_references",
     "check_unique",
+    "connected_components",
     "expand_copies",
     "first_by_precedence",
     "resolve_key",

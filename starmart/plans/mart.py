@@ -229,7 +229,7 @@ class Published:
     version: int = 0
 
 
-def _versions(spark: SparkSession, location: str) -> list[tuple[int, str]]:
+def published_versions(spark: SparkSession, location: str) -> list[tuple[int, str]]:
     """Numbers and paths of the published states, the latest first."""
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/_published")
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -239,7 +239,7 @@ def _versions(spark: SparkSession, location: str) -> list[tuple[int, str]]:
 
 def published(spark: SparkSession, location: str) -> Published:
     """The latest published state below a mart location."""
-    for version, path in _versions(spark, location):
+    for version, path in published_versions(spark, location):
         row = spark.read.schema(POINTER).json(path).first()
         if row is not None:  # else it is being written
             return Published(row["run"], tuple(row["increments"]), tuple(row["batches"]), row["documents"], version)
@@ -362,7 +362,7 @@ def build_mart(
     documents = src.shop_orders.count() + src.order_docs.count() + till_docs.count()
     _delete_own_folder(spark, stage)
 
-    version = max((v for v, _ in _versions(spark, location)), default=-1) + 1
+    version = max((v for v, _ in published_versions(spark, location)), default=-1) + 1
     publish(spark, location, Published(run, documents=documents, version=version))
     return mart
 
