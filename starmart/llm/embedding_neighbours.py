@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.linking import connected_components, pairs_between_groups, row_groups
-from starmart.operators import broadcast_if_small
+from starmart.llm.linking import pairs_between_groups, row_groups
+from starmart.operators import broadcast_if_small, connected_components
 from starmart.session import staged
 
 COSINE = 0.95

@@ -1,8 +1,8 @@
-"""Candidate pairs from shared keys, and the groups that links form.
+"""Candidate pairs from shared keys.
 
-Both hold for keys and groups of any size: a key that a third of all rows share
-is split, pairs grow with the number of members and not with its square, and no
-link or group passes through Spark's driver.
+They hold for keys of any size: a key that a third of all rows share is split,
+pairs grow with the number of members and not with its square, and no link
+passes through Spark's driver.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ from starmart.session import staged
 
 # Parts into which the members of a key are dealt before they are put in order.
 KEY_PARTS = 64
-# Largest table that is broadcast to a join here, in rows of two numbers.
-BROADCAST_ROWS = 1_000_000
 
 
 def neighbour_pairs(members: DataFrame, reach: int = 2) -> DataFrame:
@@ -118,36 +116,3 @@ def pairs_of_blocks(members: DataFrame, size: int) -> DataFrame:
     sides = F.when(F.col("_block") == F.col("_block2"), F.array("_block")).otherwise(F.array("_block", "_block2"))
     met = met.select("key", F.xxhash64("key", "_block", "_block2").alias("pair"), F.posexplode(sides).alias("side", "_block"))
     return dealt.join(broadcast_if_small(staged(met, "block-pairs")), ["key", "_block"]).select("pair", "id", "component", "side")
-
-
-def _smallest(edges: DataFrame, rows: int) -> DataFrame:
-    """The smallest neighbour of every node `u`, ready to be joined to edges with hot nodes."""
-    least = edges.groupBy("u").agg(F.min("v").alias("least"))
-    # A written table lets Spark split the rows of a node with very many edges in the join.
-    return F.broadcast(least) if rows <= BROADCAST_ROWS else staged(least, "least-neighbours")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Groups that links (a, b) form: rows (id, component) for every linked id but the smallest of its group.
-
-    `component` is the smallest id reachable. Every round ties the larger
-    neighbours of each node, then the smaller ones, to the smallest node
-    around, until only stars are left. Rounds grow with the logarithm of a
-    group's diameter, and each is written to the shared scratch folder.
-    """
-    pairs = links.where("a is not null and b is not null and a <> b")
-    edges = staged(pairs.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
-    seen = None
-    while True:
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == seen or not state[0]:
-            return edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
-        seen = state
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = _smallest(both, 2 * state[0])
-        larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.least("u", "least").alias("v"))
-        edges = staged(larger.distinct(), "links")
-        least = _smallest(edges, state[0])
-        ends = F.array(F.col("v"), F.col("u"))
-        smaller = edges.join(least, "u").select(F.explode(ends).alias("u"), F.col("least").alias("v"))
-        edges = staged(smaller.where("u <> v").distinct(), "links")

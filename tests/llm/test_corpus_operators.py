@@ -28,6 +28,7 @@ from starmart.llm import (
     toxicity,
     warc_archive,
 )
+from starmart.operators import connected_components
 
 VOCABULARY = {
     "en": "the house stands on a green hill and water runs under the old bridge while people walk to market".split(),
@@ -175,7 +176,7 @@ def _groups(ids, pairs):
 def test_components_match_a_search(spark):
     rng = random.Random(1)
     pairs = [(rng.randint(0, 300), rng.randint(0, 300)) for _ in range(180)] + [(i, i + 1) for i in range(400, 460)] + [(7, 7)]
-    found = linking.connected_components(spark.createDataFrame(pairs, "a bigint, b bigint")).collect()
+    found = connected_components(spark.createDataFrame(pairs, "a bigint, b bigint")).collect()
     want = {i: g for i, g in _groups({x for p in pairs for x in p}, pairs).items() if i != g}
     assert {r["id"]: r["component"] for r in found} == want
 
