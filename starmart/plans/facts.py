@@ -220,20 +220,38 @@ def _resolve_header(headers: DataFrame, day: Column, nif: Column, dates: DataFra
     return resolve_key(dated, customers, ["_nif"], "customer_id", dim_keys=["nif"]).drop("_day", "_nif")
 
 
+HEADER = ("document_num", "date_id", "customer_id")
+
+
+def relational_lines(src: Sources, orders: DataFrame, dates: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The shop's part of fact_lines, for `orders` with a document_num."""
+    orders = _resolve_header(orders, F.to_date("created_at"), F.col("customer_nif"), dates, customers)
+    shop_products = resolve_key(src.shop_products, products, ["sku"], "_mart_product", dim_keys=["sku"])
+    lines = relational_sales(orders, src.shop_order_items, shop_products, HEADER, ("_mart_product",))
+    return lines.select(
+        *LINE_COLUMNS,
+        *HEADER,
+        F.col("_mart_product").alias("product_id"),
+        F.col("order_id").alias("_ord_num"),
+        F.lit(None).cast("string").alias("_ord_txt"),
+        F.col("item_id").alias("_ord_pos"),
+        F.lit(1).cast("bigint").alias("_copies"),
+    )
+
+
 def fact_lines(
     src: Sources,
     dates: DataFrame,
     customers: DataFrame,
     products: DataFrame,
-    first_document: int = config.FIRST_DOCUMENT_NUMBER,
-    till_docs: DataFrame | None = None,
-    known_till: DataFrame | None = None,
+    documents: tuple[DataFrame, DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """All lines of the three stores with document numbers, surrogate keys and source order.
 
     Days and customers are looked up for the documents and relational products
     for the product list, before the far more numerous lines join them. Keys
-    without a match stay null for the caller to report.
+    without a match stay null for the caller to report. `documents` may pass
+    what numbered_documents returned.
 
     Order columns: `_ord_num` (order id or till sale number), `_ord_txt`
     (document _id) and `_ord_pos` (item id or position). Identical till rows
@@ -241,25 +259,13 @@ def fact_lines(
     map-side, so however many repeats a sale has they travel as one row
     until number_fact_lines expands them.
     """
-    orders, docs, till_docs = numbered_documents(src, first_document, till_docs, known_till)
-    header = ("document_num", "date_id", "customer_id")
-    orders = _resolve_header(orders, F.to_date("created_at"), F.col("customer_nif"), dates, customers)
+    orders, docs, till_docs = documents or numbered_documents(src)
     docs = _resolve_header(docs, parse_iso_date("date"), F.col("customer.nif"), dates, customers)
     till_docs = _resolve_header(till_docs, F.col("sale_date"), F.col("nif"), dates, customers)
-    shop_products = resolve_key(src.shop_products, products, ["sku"], "_mart_product", dim_keys=["sku"])
-    rel = relational_sales(orders, src.shop_order_items, shop_products, header, ("_mart_product",))
-    rel = rel.select(
-        *LINE_COLUMNS,
-        *header,
-        F.col("_mart_product").alias("product_id"),
-        F.col("order_id").alias("_ord_num"),
-        F.lit(None).cast("string").alias("_ord_txt"),
-        F.col("item_id").alias("_ord_pos"),
-        F.lit(1).cast("bigint").alias("_copies"),
-    )
-    doc = _document_lines(docs, *header).select(
+    rel = relational_lines(src, orders, dates, customers, products)
+    doc = _document_lines(docs, *HEADER).select(
         *LINE_COLUMNS,
-        *header,
+        *HEADER,
         F.lit(None).cast("bigint").alias("_ord_num"),
         F.col("doc_id").alias("_ord_txt"),
         F.col("pos").cast("bigint").alias("_ord_pos"),
@@ -267,11 +273,11 @@ def fact_lines(
     )
     typed = receipt_lines(src.receipt_export)
     till = typed.groupBy(*typed.columns).agg(F.count(F.lit(1)).alias("_copies")).join(
-        till_docs.select("sale_date", "nif", *header), ["sale_date", "nif"], "left"
+        till_docs.select("sale_date", "nif", *HEADER), ["sale_date", "nif"], "left"
     )
     till = till.select(
         *LINE_COLUMNS,
-        *header,
+        *HEADER,
         F.col("_sale_no").alias("_ord_num"),
         F.lit(None).cast("string").alias("_ord_txt"),
         F.lit(None).cast("bigint").alias("_ord_pos"),
@@ -289,7 +295,7 @@ FACT_KEY_CHECKS = {
 
 
 def number_fact_lines(resolved: DataFrame, start: int = 1) -> DataFrame:
-    """Fact ids start, start + 1, ... by store, then source order; the mart's sales columns."""
+    """Fact ids start, start + 1, ... by store, then source order; the columns in the files of the sales."""
     # Source order, then the line's own fields so that distinct rows never tie.
     order = ["store_id", "_ord_num", "_ord_txt", "_ord_pos", "sale_date", "nif", "sku", "quantity", "unit_price"]
     numbered = assign_consecutive_ids(resolved, order, "id", start=start, weight="_copies")
@@ -307,4 +313,5 @@ def number_fact_lines(resolved: DataFrame, start: int = 1) -> DataFrame:
         "document_type_id",
         "sale_date",
         F.year("sale_date").alias("sale_year"),
+        F.when(F.col("store_id") == config.RELATIONAL_STORE, F.col("_ord_pos")).alias("item_id"),
     )

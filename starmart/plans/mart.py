@@ -15,7 +15,7 @@ import json
 import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import asdict, dataclass, fields
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from starmart import config, schemas
 from starmart.operators import (
     ColumnRules,
+    broadcast_if_small,
     check_columns,
     check_references,
     check_unique,
@@ -46,6 +47,7 @@ from starmart.plans.facts import (
     FACT_KEY_CHECKS,
     fact_lines,
     number_fact_lines,
+    numbered_documents,
     receipt_documents,
 )
 from starmart.sources import Sources, write_table
@@ -176,12 +178,15 @@ def integrity_problems(mart: Mart) -> DataFrame:
 
 
 def _typed(df: DataFrame, table: str) -> DataFrame:
-    return df.select(*[F.col(name).cast(type_).alias(name) for name, type_ in schemas.MART_COLUMNS[table]])
+    return df.select(*[F.col(name).cast(type_).alias(name) for name, type_ in schemas.stored_columns(table)])
 
 
 # Tables to which increments add rows.
 GROWING_TABLES = ("d_dates", "d_customers", "d_customer_addresses", "d_products", "sales")
-POINTER = "run string, increments array<string>, batches array<string>, documents bigint"
+POINTER = (
+    "run string, increments array<string>, batches array<string>, documents bigint, "
+    "corrections array<string>, retired bigint"
+)
 
 
 # Columns of the sales by whose single values slices filter.
@@ -203,23 +208,14 @@ def _delete_own_folder(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def read_tables(spark: SparkSession, run: str, increments: Sequence[str] = ()) -> Mart:
-    """Read the seven tables of a run folder, with the rows that the folders of later increments add."""
-
-    def read(name: str) -> DataFrame:
-        folders = [run, *increments] if name in GROWING_TABLES else [run]
-        parts = [spark.read.schema(schemas.mart_ddl(name)).parquet(f"{folder}/{name}") for folder in folders]
-        return reduce(DataFrame.unionByName, parts)
-
-    return Mart(**{name: read(name) for name in schemas.MART_TABLES})
-
-
 @dataclass(frozen=True)
 class Published:
     """What readers see: a full load's folder, the folders that later increments add, and the ids of their batches.
 
     `documents` is how many document numbers were given out, and `version` how
-    many states were published before this one.
+    many states were published before this one. `corrections` are those of the
+    increments that replace or remove earlier sale lines, and `retired` counts
+    the ids of removed lines, which are not given out again.
     """
 
     run: str
@@ -227,6 +223,44 @@ class Published:
     batches: tuple[str, ...] = ()
     documents: int = 0
     version: int = 0
+    corrections: tuple[str, ...] = ()
+    retired: int = 0
+
+
+def stored_rows(spark: SparkSession, state: Published, name: str, *more: str) -> list[DataFrame]:
+    """The rows of a table by the folder that holds them, with `more` columns of their files.
+
+    Sale lines that a later correction replaced are left out, by a join with
+    their ids that compaction makes unnecessary.
+    """
+    parts = []
+    for folder in [state.run, *state.increments] if name in GROWING_TABLES else [state.run]:
+        if name == "sales" and folder in state.corrections:
+            replaced = broadcast_if_small(spark.read.schema("id bigint").parquet(f"{folder}/replaced_sales"))
+            parts = [part.join(replaced, "id", "left_anti") for part in parts]
+        parts.append(spark.read.schema(schemas.mart_ddl(name)).parquet(f"{folder}/{name}").select("*", *more))
+    return parts
+
+
+def read_tables(spark: SparkSession, state: Published) -> Mart:
+    """Read the seven tables of a published state."""
+
+    def read(name: str) -> DataFrame:
+        rows = reduce(DataFrame.unionByName, stored_rows(spark, state, name))
+        return rows.select(*[column for column, _ in schemas.MART_COLUMNS[name]])
+
+    return Mart(**{name: read(name) for name in schemas.MART_TABLES})
+
+
+def read_order_numbers(spark: SparkSession, state: Published) -> DataFrame:
+    """(order_id, document_num) of all orders loaded from the relational shop, with lines or without."""
+    folders = [f for f in (state.run, *state.increments) if f not in state.corrections]
+    return spark.read.schema("order_id bigint, document_num bigint").parquet(*[f"{f}/order_documents" for f in folders])
+
+
+def write_order_numbers(numbered_orders: DataFrame, folder: str) -> None:
+    """Keep the document numbers of orders beside the tables of a load."""
+    _write(numbered_orders.select(F.col("id").alias("order_id"), "document_num"), f"{folder}/order_documents")
 
 
 def published_versions(spark: SparkSession, location: str) -> list[tuple[int, str]]:
@@ -242,7 +276,15 @@ def published(spark: SparkSession, location: str) -> Published:
     for version, path in published_versions(spark, location):
         row = spark.read.schema(POINTER).json(path).first()
         if row is not None:  # else it is being written
-            return Published(row["run"], tuple(row["increments"]), tuple(row["batches"]), row["documents"], version)
+            return Published(
+                row["run"],
+                tuple(row["increments"]),
+                tuple(row["batches"]),
+                row["documents"],
+                version,
+                tuple(row["corrections"] or ()),
+                row["retired"] or 0,
+            )
     raise LoadError(f"no published mart below {location}")
 
 
@@ -256,7 +298,7 @@ def publish(spark: SparkSession, location: str, state: Published) -> None:
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(path):
         raise LoadError(f"another load published version {state.version} first")
-    row = {"run": state.run, "increments": state.increments, "batches": state.batches, "documents": state.documents}
+    row = {name: value for name, value in asdict(state).items() if name != "version"}
     out = fs.create(path, False)
     out.write(bytearray(json.dumps(row).encode()))
     out.close()
@@ -272,7 +314,7 @@ def new_run_folder(location: str) -> str:
 def read_mart(spark: SparkSession, location: str) -> Mart:
     """The latest published mart below `location`."""
     state = published(spark, location)
-    return read_tables(spark, state.run, state.increments)
+    return read_tables(spark, state)
 
 
 def read_load_counts(spark: SparkSession, location: str) -> DataFrame:
@@ -283,6 +325,12 @@ def read_load_counts(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def last_ids(spark: SparkSession, location: str, state: Published) -> dict[str, int]:
+    """The highest id of each table, from its rows: ids have no gaps but those of removed sale lines."""
+    counts = {r["table_name"]: r["row_count"] for r in read_load_counts(spark, location).where("store_id is null").collect()}
+    return counts | {"sales": counts["sales"] + state.retired}
+
+
 def build_mart(
     spark: SparkSession,
     src: Sources,
@@ -329,7 +377,9 @@ def build_mart(
     d_products = spark.read.parquet(f"{run}/d_products")
 
     till_docs = staged(receipt_documents(src.receipt_export), "till_documents")
-    lines = fact_lines(src, d_dates, d_customers, d_products, till_docs=till_docs)
+    documents = numbered_documents(src, till_docs=till_docs)
+    write_order_numbers(documents[0], run)
+    lines = fact_lines(src, d_dates, d_customers, d_products, documents)
     staged_lines = staged(lines, "sales_lines")
     misses = _first_rows(unresolved_keys(staged_lines, FACT_KEY_CHECKS))
     if misses:
@@ -348,7 +398,7 @@ def build_mart(
     sales = sales.sortWithinPartitions("sale_year", "sale_date", "id")
     _write(sales, f"{run}/sales", partition_by="sale_year")
 
-    mart = read_tables(spark, run)
+    mart = read_tables(spark, Published(run))
     found = _first_rows(integrity_problems(mart).where(F.col("check").isin(list(checks))))
     if found:
         raise LoadError(f"integrity checks failed: {found}")
@@ -359,11 +409,11 @@ def build_mart(
         _write(table, f"{run}/{name}")
     if before_publishing:
         before_publishing(mart)
-    documents = src.shop_orders.count() + src.order_docs.count() + till_docs.count()
+    given_out = src.shop_orders.count() + src.order_docs.count() + till_docs.count()
     _delete_own_folder(spark, stage)
 
     version = max((v for v, _ in published_versions(spark, location)), default=-1) + 1
-    publish(spark, location, Published(run, documents=documents, version=version))
+    publish(spark, location, Published(run, documents=given_out, version=version))
     return mart
 
 
@@ -399,8 +449,6 @@ def denormalize(mart: Mart) -> DataFrame:
     repeated. Stores and document types are broadcast after a size check;
     customers and products are left to the planner.
     """
-    from starmart.operators import broadcast_if_small
-
     stores = broadcast_if_small(
         mart.d_stores.select(F.col("id").alias("store_id"), F.col("name").alias("store_name"), "location")
     )

@@ -149,6 +149,15 @@ MART_COLUMNS = {
 MART_TABLES = tuple(MART_COLUMNS)
 
 
+def stored_columns(table: str) -> tuple[tuple[str, str], ...]:
+    """Columns in the files of a mart table.
+
+    Those of the sales also name the shop item of each relational line, by
+    which corrections find it.
+    """
+    return MART_COLUMNS[table] + ((("item_id", "bigint"),) if table == "sales" else ())
+
+
 def mart_ddl(table: str) -> str:
-    """DDL column list of a mart table."""
-    return ", ".join(f"{name} {type_}" for name, type_ in MART_COLUMNS[table])
+    """DDL column list of the files of a mart table."""
+    return ", ".join(f"{name} {type_}" for name, type_ in stored_columns(table))
