@@ -325,6 +325,17 @@ def read_load_counts(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def check_lines(lines: DataFrame) -> None:
+    """Raise LoadError if staged fact_lines have keys without a match or quantities that the sales cannot hold."""
+    misses = _first_rows(unresolved_keys(lines, FACT_KEY_CHECKS))
+    if misses:
+        raise LoadError(f"unresolved keys in sales: {misses}")
+    out_of_range = lines.where((F.col("quantity") < SMALLINT_MIN) | (F.col("quantity") > SMALLINT_MAX))
+    bad = _first_rows(out_of_range.select("store_id", "_ord_num", "_ord_txt", "_ord_pos", "quantity"))
+    if bad:
+        raise LoadError(f"quantities outside smallint: {bad}")
+
+
 def last_ids(spark: SparkSession, location: str, state: Published) -> dict[str, int]:
     """The highest id of each table, from its rows: ids have no gaps but those of removed sale lines."""
     counts = {r["table_name"]: r["row_count"] for r in read_load_counts(spark, location).where("store_id is null").collect()}
@@ -381,15 +392,7 @@ def build_mart(
     write_order_numbers(documents[0], run)
     lines = fact_lines(src, d_dates, d_customers, d_products, documents)
     staged_lines = staged(lines, "sales_lines")
-    misses = _first_rows(unresolved_keys(staged_lines, FACT_KEY_CHECKS))
-    if misses:
-        raise LoadError(f"unresolved keys in sales: {misses}")
-    out_of_range = staged_lines.where(
-        (F.col("quantity") < SMALLINT_MIN) | (F.col("quantity") > SMALLINT_MAX)
-    ).limit(20)
-    bad = _first_rows(out_of_range.select("store_id", "_ord_num", "_ord_txt", "_ord_pos", "quantity"))
-    if bad:
-        raise LoadError(f"quantities outside smallint: {bad}")
+    check_lines(staged_lines)
 
     sales = _typed(number_fact_lines(staged_lines), "sales")
     # Files are split by year; within each file rows are sorted by date, so
