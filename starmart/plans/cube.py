@@ -315,11 +315,11 @@ def rollup_location(mart: Mart, sales: DataFrame | None = None) -> DataFrame:
 def dimension_members(mart: Mart, limit: int = config.MEMBER_LIMIT) -> DataFrame:
     """Members offered for slicing: all stores, types and years; the first `limit` product and customer names.
 
-    Order is binary (code point) order of the text.
+    Order is binary (code point) order of the text. A missing name is no member.
     """
 
     def names(df: DataFrame, dim: str, col: Column, cap: int | None) -> DataFrame:
-        m = df.select(col.alias("member")).distinct().orderBy("member")
+        m = df.select(col.alias("member")).where("member is not null").distinct().orderBy("member")
         if cap is not None:
             m = m.limit(cap)
         return m.select(F.lit(dim).alias("dimension"), "member")

@@ -644,8 +644,8 @@ DIMENSION_MEMBERS_SQL = with_tables(
     """SELECT 'store' AS dimension, name AS member FROM (SELECT DISTINCT name FROM d_stores)
        UNION ALL SELECT 'document_type', name FROM (SELECT DISTINCT name FROM d_document_types)
        UNION ALL SELECT 'year', CAST(year AS VARCHAR) FROM (SELECT DISTINCT year FROM d_dates)
-       UNION ALL SELECT 'product', name FROM (SELECT DISTINCT name FROM d_products ORDER BY name LIMIT 100)
-       UNION ALL SELECT 'customer', name FROM (SELECT DISTINCT name FROM d_customers ORDER BY name LIMIT 100)""",
+       UNION ALL SELECT 'product', name FROM (SELECT DISTINCT name FROM d_products WHERE name IS NOT NULL ORDER BY name LIMIT 100)
+       UNION ALL SELECT 'customer', name FROM (SELECT DISTINCT name FROM d_customers WHERE name IS NOT NULL ORDER BY name LIMIT 100)""",
     *_MART,
 )
 
