@@ -11,10 +11,10 @@ import duckdb
 from starmart.plans.reference_sql import SOURCE_TABLES
 
 
-def duckdb_over(location: str) -> duckdb.DuckDBPyConnection:
+def duckdb_over(location: str, tables=SOURCE_TABLES) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with each source table of `location` as a view under its name."""
     con = duckdb.connect()
-    for t in SOURCE_TABLES:
+    for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{location}/{t}.parquet')")
     return con
 

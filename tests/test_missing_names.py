@@ -1,12 +1,16 @@
 """Customers whose name and e-mail no store recorded, on made-up till rows."""
 
+import pyarrow.parquet as pq
 import pytest
+from compare import compare, duckdb_over
 from golden import N4, golden_sources
 from test_incremental import contents, made_up
 
+from starmart import jobs
 from starmart.plans import mart as mart_plan
 from starmart.plans.incremental import incremental_load
 from starmart.plans.quarantine import build_mart_with_quarantine
+from starmart.plans.reference_sql import REFERENCE_SQL, SOURCE_TABLES
 
 TILL = [
     ("1", "Pão", "1", "3.00", "2025-01-15", "Zé Lima", "ze@x.pt", "AAA111", str(N4)),
@@ -16,6 +20,16 @@ TILL = [
 LATER = [("4", "Pão", "1", "3.00", "2025-01-18", None, None, "AAA111", "999999983")]
 
 
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    """The source tables as files."""
+    path, src = tmp_path_factory.mktemp("nameless"), golden_sources(spark, TILL)
+    for name in SOURCE_TABLES:
+        if hasattr(src, name):
+            pq.write_table(getattr(src, name).toArrow(), path / f"{name}.parquet")
+    return str(path)
+
+
 def test_the_plain_load_refuses_them(spark, scratch):
     with pytest.raises(mart_plan.LoadError, match="not_null"):
         mart_plan.build_mart(spark, golden_sources(spark, TILL), scratch)
@@ -31,3 +45,18 @@ def test_quarantine_loads_them_and_increments_follow(spark, scratch):
     assert {name: len(rows) - len(before[name]) for name, rows in after.items() if rows != before[name]} == {
         "d_dates": 1, "d_customers": 1, "sales": 1
     }
+
+
+@pytest.mark.parametrize(
+    "name", ["check_columns", "check_unique_keys", "check_references", "dimension_members", "fact_sales", "denormalized_sales", "top_customers"]
+)
+def test_reports_cover_them(spark, folder, name):
+    con = duckdb_over(folder, [t for t in SOURCE_TABLES if not t.endswith(("catalog", "arrivals"))])
+    problem = compare(getattr(jobs, name)(spark, folder), con, REFERENCE_SQL[name])
+    assert problem is None, problem
+
+
+def test_checks_report_what_is_missing(spark, folder):
+    columns = {tuple(r) for r in jobs.check_columns(spark, folder).collect()}
+    assert columns == {("d_customers", "name", "not_null", 2), ("d_customers", "email", "not_null", 2)}
+    assert [tuple(r) for r in jobs.check_unique_keys(spark, folder).collect()] == [("d_customers", "email", None, 2)]
