@@ -126,9 +126,12 @@ def nest_orders(
 
     Items are collected per order (bounded by the order's lines) and sorted by
     item id; orders without lines get an empty array and a total of 0.
+    Items are dealt out by order first and look up their product there, so that
+    the shuffle carries numbers and not the products' names.
     """
     money = "decimal(18,2)"
-    line = items.join(products.select(F.col("id").alias("product_id"), "sku", "name", "price"), "product_id")
+    known = broadcast_if_small(products.select(F.col("id").alias("product_id"), "sku", "name", "price"))
+    line = items.select("id", "quantity", "product_id", "order_id").repartition("order_id").join(known, "product_id")
     packed = line.select(
         "order_id",
         F.struct(

@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 
 from starmart import jobs
-from starmart.plans import cube, reports
+from starmart.plans import cube, prepare, reports
+from starmart.sources import read_sources
 
 REPORTS = [
     "sales_by_store",
@@ -79,3 +80,13 @@ def test_numbering_never_funnels_rows_through_one_partition(spark, data_dir, scr
         plan = plan_of(df)
         assert "SinglePartition" not in plan
         assert "Window" in plan
+
+
+def test_nested_orders_shuffle_numbers_and_write_compressed_files(spark, location):
+    src = read_sources(spark, location)
+    docs = prepare.nest_orders(src.shop_orders, src.shop_order_items, src.shop_products, src.shop_customers)
+    plan = docs._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    dealt = [i for i, line in enumerate(plan) if "RepartitionByExpression [order_id" in line]
+    assert dealt and all("product_id" in plan[i + 1] and "sku" not in plan[i + 1] for i in dealt)
+    files = jobs.nest_orders(spark, location).inputFiles()
+    assert files and all(f.endswith(".json.gz") for f in files)
