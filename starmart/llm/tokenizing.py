@@ -11,6 +11,7 @@ tokenizer as they are.
 from __future__ import annotations
 
 import json
+import os
 import unicodedata
 from collections.abc import Sequence
 from functools import cache
@@ -19,8 +20,8 @@ import numpy as np
 
 from starmart.llm import textarrays as ta
 
-# Words kept with their ids in one worker process; about 50 bytes each.
-CACHED_WORDS = 1_000_000
+# Words kept with their ids in one worker process. The worker stays, and holds them, while later stages run.
+CACHED_WORDS = 200_000
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Code points below this limit have had the same letters, numbers and cases in all Unicode versions in use.
 _SETTLED = 0x0530
@@ -31,6 +32,8 @@ class WordTokenizer:
     """Encodes texts with a ``tokenizers`` JSON file, fast if it splits lower-case text into words."""
 
     def __init__(self, path: str):
+        # A task has one core, and every thread of the tokenizer would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
@@ -47,19 +50,30 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        # For words that are in lower case and split already.
-        self.spelling = Tokenizer.from_file(path)
-        self.spelling.encode_special_tokens = True
-        self.spelling.normalizer = None
+        # For words that are in lower case and split already; both share one vocabulary.
+        self.spelling = Tokenizer(self.tokenizer.model)
         self.spelling.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
-        self._clear()
-
-    def _clear(self) -> None:
         self.known = np.zeros(0, np.uint64)  # sorted hashes of the words met lately
-        self.entry = np.zeros(0, np.int64)  # their places in `starts`
+        self.entry = np.zeros(0, np.int64)  # their places in `starts` and `again`
         self.starts = np.zeros(1, np.int64)
+        self.again = np.zeros(0, bool)  # whether a later slice had the word too
         self.ids = np.zeros(0, np.uint32)
 
+    def _forget(self) -> None:
+        """Keep only words that came again since they were learnt or last kept; none if those alone are too many."""
+        keep = self.again[self.entry]
+        keep &= 2 * keep.sum() <= CACHED_WORDS
+        self.ids, ends = self._ids_of(self.entry[keep])
+        self.known, self.entry = self.known[keep], np.arange(len(ends))
+        self.starts, self.again = np.concatenate([[0], ends]), np.zeros(len(ends), bool)
+
+    def _ids_of(self, entry: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of known words, one word after another, and where each one's end."""
+        size = self.starts[entry + 1] - self.starts[entry]
+        ends = np.cumsum(size)
+        take = np.arange(ends[-1] if len(size) else 0) + np.repeat(self.starts[entry] - (ends - size), size)
+        return self.ids[take], ends
+
     def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array and the bounds of each text's ids (null: none)."""
         ids, sizes = [], []
@@ -100,22 +114,20 @@ class WordTokenizer:
         starts, ends = _split_words(codes)
         distinct, where, back = np.unique(ta.span_hashes(codes, starts, ends), return_index=True, return_inverse=True)
         if len(self.known) > CACHED_WORDS:
-            self._clear()
+            self._forget()
         place = np.searchsorted(self.known, distinct)
         new = np.append(self.known, np.uint64(0))[place] != distinct
         new |= place == len(self.known)
+        self.again[self.entry[place[~new]]] = True
         if new.any():
             joined, at = "\n".join(texts), where[new]
             self._learn([joined[s:e] for s, e in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
             first = len(self.starts) - 1 - int(new.sum())
             self.entry = np.insert(self.entry, place[new], np.arange(first, len(self.starts) - 1))
             self.known = np.insert(self.known, place[new], distinct[new])
-        entry = self.entry[np.searchsorted(self.known, distinct)][back]
-        size = self.starts[entry + 1] - self.starts[entry]
-        ends_at = np.cumsum(size)
-        take = np.arange(ends_at[-1] if len(size) else 0) + np.repeat(self.starts[entry] - (ends_at - size), size)
+        ids, ends_at = self._ids_of(self.entry[np.searchsorted(self.known, distinct)][back])
         per_text = np.diff(np.concatenate([[0], ends_at])[np.searchsorted(starts, text_starts)])
-        return self.ids[take], per_text
+        return ids, per_text
 
     def _learn(self, spelled: list[str]) -> None:
         """Add the ids of new words, encoded many to a text and told apart by the ids that end a word."""
@@ -123,6 +135,7 @@ class WordTokenizer:
         found = self.spelling.encode_batch_fast(texts, add_special_tokens=False)
         ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
         self.starts = np.concatenate([self.starts, self.starts[-1] + 1 + np.flatnonzero(self.ends_word[ids])])
+        self.again = np.append(self.again, np.zeros(len(spelled), bool))
         self.ids = np.concatenate([self.ids, ids])
 
 

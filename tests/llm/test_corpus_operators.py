@@ -77,6 +77,20 @@ def test_token_ids_equal_the_tokenizers_own(rows):
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:], strict=False)] == [e.ids for e in whole]
 
 
+def test_the_tokenizer_remembers_common_words_and_few_others(monkeypatch):
+    monkeypatch.setattr(tokenizing, "CACHED_WORDS", 100)
+    encoder = tokenizing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    learnt = []
+    monkeypatch.setattr(encoder, "_learn", lambda words, learn=encoder._learn: (learnt.extend(words), learn(words)))
+    for n in range(20):
+        rare = " ".join(f"w{chr(97 + n)}{chr(97 + i)}x" for i in range(26))
+        text = f"the common words {rare} of the text"
+        ids, _ = encoder.encode([text])
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encoder.known) <= 100 + 31
+    assert learnt.count("common") == 1 and len(learnt) == 20 * 26 + 5
+
+
 def test_token_totals_follow_signed_changes_once(spark, scratch, docs, no_docs):
     counts = token_counts.count_tokens(docs).cache()
     location = f"{scratch}/totals"
