@@ -47,9 +47,14 @@ def test_quarantine_loads_them_and_increments_follow(spark, scratch):
     }
 
 
-@pytest.mark.parametrize(
-    "name", ["check_columns", "check_unique_keys", "check_references", "dimension_members", "fact_sales", "denormalized_sales", "top_customers"]
-)
+REPORTS = """
+check_columns check_unique_keys check_references dimension_members fact_sales denormalized_sales top_customers
+basket_size_by_store customer_address_on_date customer_retention dice_store_product_by_month dice_store_type_by_month
+document_type_share drill_down_quarter drill_down_day drill_down_year export_pivot_csv
+""".split()
+
+
+@pytest.mark.parametrize("name", REPORTS)
 def test_reports_cover_them(spark, folder, name):
     con = duckdb_over(folder, [t for t in SOURCE_TABLES if not t.endswith(("catalog", "arrivals"))])
     problem = compare(getattr(jobs, name)(spark, folder), con, REFERENCE_SQL[name])
@@ -60,3 +65,11 @@ def test_checks_report_what_is_missing(spark, folder):
     columns = {tuple(r) for r in jobs.check_columns(spark, folder).collect()}
     assert columns == {("d_customers", "name", "not_null", 2), ("d_customers", "email", "not_null", 2)}
     assert [tuple(r) for r in jobs.check_unique_keys(spark, folder).collect()] == [("d_customers", "email", None, 2)]
+
+
+def test_estimates_cover_them(spark, folder):
+    top = {r["sku"]: r["approx_lines"] for r in jobs.approx_top_skus(spark, folder).collect()}
+    assert top == {"AAA111": 6, "BBB222": 1, "CCC333": 3}
+    medians = {r["store_id"]: r["approx_median"] for r in jobs.approx_median_line_amount_by_store(spark, folder).collect()}
+    assert medians == {1: 5, 2: 5, 3: 6}
+    assert jobs.forecast_product_demand(spark, folder).count() > 0
