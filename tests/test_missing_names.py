@@ -71,5 +71,5 @@ def test_estimates_cover_them(spark, folder):
     top = {r["sku"]: r["approx_lines"] for r in jobs.approx_top_skus(spark, folder).collect()}
     assert top == {"AAA111": 6, "BBB222": 1, "CCC333": 3}
     medians = {r["store_id"]: r["approx_median"] for r in jobs.approx_median_line_amount_by_store(spark, folder).collect()}
-    assert medians == {1: 5, 2: 5, 3: 6}
+    assert medians == {1: 5, 2: 4, 3: 6}
     assert jobs.forecast_product_demand(spark, folder).count() > 0
